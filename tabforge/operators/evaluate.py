@@ -1,0 +1,45 @@
+"""Error aggregates, computed as one distributed aggregation each.
+
+A null label or an empty set is an error, raised inside the aggregate
+expression (``raise_error``), not silently skipped as ``avg`` would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _guarded(value: Column, n: Column, n_null_label: Column, what: str) -> Column:
+    return (
+        F.when(n == 0, F.raise_error(F.lit(f"{what}: no rows to evaluate")))
+        .when(n_null_label > 0, F.raise_error(F.lit(f"{what}: null label")))
+        .otherwise(value)
+    )
+
+
+def rmse(df: DataFrame, label: str = "label", prediction: str | Column = "prediction", n_name: str = "n") -> DataFrame:
+    """One row: ``n`` and ``rmse`` of ``prediction`` against ``label``."""
+    pred = F.col(prediction) if isinstance(prediction, str) else prediction
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(label).isNull()).alias("_null"),
+        F.avg(F.pow(F.col(label).cast("double") - pred, 2)).alias("_mse"),
+    )
+    return agg.select(
+        F.col("_n").alias(n_name),
+        _guarded(F.sqrt("_mse"), F.col("_n"), F.col("_null"), "rmse").alias("rmse"),
+    )
+
+
+def mean_label(df: DataFrame, label: str = "label", n_name: str = "n") -> DataFrame:
+    """One row: ``n`` and the mean ``label``, failing on nulls and no rows."""
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(label).isNull()).alias("_null"),
+        F.avg(F.col(label).cast("double")).alias("_mean"),
+    )
+    return agg.select(
+        F.col("_n").alias(n_name),
+        _guarded(F.col("_mean"), F.col("_n"), F.col("_null"), "mean label").alias("mean"),
+    )

@@ -28,9 +28,9 @@ def encoding_stages(spec: TableSpec, codes: dict[str, dict[str, int]]) -> list:
     return [DropColumns(columns=list(spec.ignored)), *dictionary_encoders(codes, spec.dictionary)]
 
 
-def preparation_stages(spec: TableSpec, codes: dict[str, dict[str, int]], indexer: StringIndexerModel) -> list:
+def preparation_stages(spec: TableSpec, codes: dict[str, dict[str, int]], indexers: list[StringIndexerModel]) -> list:
     """Every stage from a raw row to its ``features`` vector."""
-    return [*encoding_stages(spec, codes), indexer, assembler(spec)]
+    return [*encoding_stages(spec, codes), *indexers, assembler(spec)]
 
 
 def features_array(col: str = "features") -> Column:

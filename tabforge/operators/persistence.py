@@ -78,13 +78,12 @@ def forest_stage_path(spark: SparkSession, pipeline_path: str) -> str:
     raise FileNotFoundError(f"no forest stage in {pipeline_path}")
 
 
-def find_stage(model: PipelineModel, kind: type):
-    """The first stage of ``kind`` in a (possibly nested) pipeline model."""
+def find_stages(model: PipelineModel, kind: type) -> list:
+    """Every stage of ``kind`` in a (possibly nested) pipeline model, in order."""
+    found = []
     for stage in model.stages:
         if isinstance(stage, kind):
-            return stage
-        if isinstance(stage, PipelineModel):
-            found = find_stage(stage, kind)
-            if found is not None:
-                return found
-    return None
+            found.append(stage)
+        elif isinstance(stage, PipelineModel):
+            found.extend(find_stages(stage, kind))
+    return found

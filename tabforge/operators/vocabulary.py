@@ -70,22 +70,22 @@ def collect_labels(vocab: DataFrame, columns: list[str], max_categories: int = M
 
 def indexer_from_labels(
     labels: dict[str, list[str]], spec: TableSpec, handle_invalid: str = "keep"
-) -> StringIndexerModel:
-    """A fitted multi-column indexer that writes ``<column>_Idx``.
+) -> list[StringIndexerModel]:
+    """Fitted indexers, one per indexed column, writing ``<column>_Idx``.
 
-    ``keep`` gives null and unseen values the index ``len(labels)``;
-    ``skip`` drops such rows; ``error`` fails on them.
+    ``keep`` gives null and unseen values the index ``len(labels)`` of their
+    own column; ``skip`` drops such rows; ``error`` fails on them.  One
+    model per column keeps each column's extra bucket and its nominal
+    metadata exact (a multi-column model does not size them per column).
     """
-    cols = list(spec.indexed)
-    model = StringIndexerModel.from_arrays_of_labels(
-        [labels.get(c, []) for c in cols],
-        inputCols=cols,
-        outputCols=[spec.index_col(c) for c in cols],
-        handleInvalid=handle_invalid,
-    )
-    return model
+    return [
+        StringIndexerModel.from_labels(
+            labels.get(c, []), inputCol=c, outputCol=spec.index_col(c), handleInvalid=handle_invalid
+        )
+        for c in spec.indexed
+    ]
 
 
-def labels_of(model: StringIndexerModel, spec: TableSpec) -> dict[str, list[str]]:
-    """The vocabulary held by a fitted indexer, per input column."""
-    return {c: list(arr) for c, arr in zip(model.getInputCols(), model.labelsArray)}
+def labels_of(models: list[StringIndexerModel]) -> dict[str, list[str]]:
+    """The vocabulary held by fitted single-column indexers, per input column."""
+    return {m.getInputCol(): list(m.labels) for m in models}

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tabforge.operators.features import assembler
 from tabforge.operators.forest import exact_forest
 from tabforge.operators.persistence import ModelStore
+from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.models import staff_store
 from tabforge.plans.preparation import Preparation
 from tabforge.plans.staff_reports import staff_preparation
-from tabforge.session import fresh_name, work_dir
 from tabforge.sources.tables import rows_to_score
 
 COLUMN = "Department"
@@ -30,8 +30,8 @@ COLUMN = "Department"
 def category_model(prep: Preparation, depth: int, column: str = COLUMN) -> PipelineModel:
     """Indexer, assembler and exact forest on ``column``, fitted on training records."""
     labels = prep.labels[column]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels], inputCols=[column], outputCols=[prep.spec.index_col(column)], handleInvalid="keep"
+    indexer = StringIndexerModel.from_labels(
+        labels, inputCol=column, outputCol=prep.spec.index_col(column), handleInvalid="keep"
     )
     vec = assembler(prep.spec, "features", [prep.spec.index_col(column)])
     train = prep.training_records.select(column, "label", prep.key).sortWithinPartitions(prep.key)
@@ -75,7 +75,7 @@ def ensure_category_model(spark: SparkSession, root: str) -> ModelStore:
 def category_scores(model: PipelineModel, rows: DataFrame, key: str, keep: tuple[str, ...] = (), column: str = COLUMN) -> DataFrame:
     """``(key, *keep, status, prediction)``: ``ok`` when the category is in the model's vocabulary."""
     indexer = model.stages[0]
-    labels = list(indexer.labelsArray[0])
+    labels = list(indexer.labels)
     ok = F.col(column).isNotNull() & F.col(column).isin(labels) if labels else F.lit(False)
     scored = model.transform(rows.withColumn("_ok", ok))
     return scored.select(
@@ -109,5 +109,31 @@ def rmse_of_category_means(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("n_scored", "n_unseen", F.sqrt("_mse").alias("rmse"))
 
 
-def category_model_path(spark: SparkSession) -> str:
-    return work_dir(spark, "models", fresh_name("department"))
+# -- DuckDB statements of the results above ----------------------------------
+
+_MEANS = "means AS (SELECT Department AS category, count(*) AS n_records, avg(label) AS prediction FROM usable WHERE split = 'train' GROUP BY Department)"
+
+CATEGORY_MEANS_SQL = _sql.staff_sql("SELECT category, n_records, prediction FROM (SELECT Department AS category, count(*) AS n_records, avg(label) AS prediction FROM usable WHERE split = 'train' GROUP BY Department)")
+
+BEST_CUT_SQL = f"""WITH {_sql.STAFF_CTES},
+g AS (SELECT Department AS k, count(*) AS n, sum(label) AS y FROM usable WHERE split = 'train' GROUP BY 1),
+c AS (
+  SELECT k, y / n AS m, sum(n) OVER w AS ln, sum(y) OVER w AS ly, sum(n) OVER () AS tn, sum(y) OVER () AS ty
+  FROM g WINDOW w AS (ORDER BY y / n, k)
+),
+b AS (SELECT * FROM c WHERE ln < tn ORDER BY ly * ly / ln + (ty - ly) * (ty - ly) / (tn - ln) DESC LIMIT 1)
+SELECT c.k AS category,
+       round(CASE WHEN c.m <= b.m THEN b.ly / b.ln ELSE (b.ty - b.ly) / (b.tn - b.ln) END, 6) AS prediction
+FROM c, b"""
+
+CATEGORY_MEAN_SCORES_SQL = f"""WITH {_sql.STAFF_CTES},
+{_MEANS}
+SELECT s.row_id, CASE WHEN m.category IS NULL THEN 'unscorable' ELSE 'ok' END AS status, m.prediction
+FROM staff_to_score s LEFT JOIN means m ON m.category = s.Department"""
+
+CATEGORY_MEAN_ERROR_SQL = f"""WITH {_sql.STAFF_CTES},
+{_MEANS}
+SELECT count(m.category) AS n_scored, count(*) - count(m.category) AS n_unseen,
+       sqrt(avg(power(u.label - m.prediction, 2))) AS rmse
+FROM usable u LEFT JOIN means m ON m.category = u.Department
+WHERE u.split = 'valid'"""

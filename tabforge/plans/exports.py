@@ -127,3 +127,57 @@ def train_attrition_model(spark: SparkSession, root: str, spec: TableSpec = ATTR
         [(int(lines["n_lines"]), int(lines["n_quarantined"]), m["n_train"], m["n_valid"], m["rmse"], m["baseline_rmse"])],
         "n_lines bigint, n_quarantined bigint, n_train bigint, n_valid bigint, rmse double, baseline_rmse double",
     )
+
+
+# -- DuckDB statements of the results above ----------------------------------
+
+
+def _duck_value(i: int, kind: str) -> str:
+    raw = f"c{i}"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS INTEGER) END"
+    return raw
+
+
+def _duck_bad(i: int, name: str, kind: str) -> str:
+    return f"WHEN c{i} IS NOT NULL AND NOT (regexp_full_match(c{i}, '-?[0-9]+') AND TRY_CAST(c{i} AS INTEGER) IS NOT NULL) THEN '{name}'"
+
+
+_N = len(ATTRITION.columns)
+_UNQUOTE = (
+    "CASE WHEN x = '' THEN NULL WHEN regexp_full_match(x, '\"(?:[^\"]|\"\")*\"') "
+    "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END"
+)
+
+PARSED_LINES_CTES = (
+    "l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM attrition_csv),\n"
+    "s AS (SELECT *, regexp_extract_all(',' || t, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) AS cells FROM l),\n"
+    "u AS (SELECT file_name, line_no, t, len(cells) AS n_cells, "
+    + ", ".join(f"(SELECT {_UNQUOTE} FROM (SELECT cells[{i + 1}] AS x)) AS c{i}" for i in range(_N))
+    + " FROM s),\n"
+    "p AS (SELECT file_name, line_no, n_cells, "
+    + "CASE WHEN line_no = 1 THEN 'header' WHEN t = '' THEN 'empty' ELSE 'data' END AS kind, "
+    + "CASE "
+    + " ".join(_duck_bad(i, n, k) for i, (n, k) in enumerate(ATTRITION.columns) if k == "int")
+    + " END AS bad_column, "
+    + ", ".join(f"{_duck_value(i, k)} AS {n}" for i, (n, k) in enumerate(ATTRITION.columns))
+    + " FROM u),\n"
+    f"q AS (SELECT *, CASE WHEN kind <> 'data' THEN NULL WHEN n_cells < {_N} THEN 'short' WHEN n_cells > {_N} THEN 'long' "
+    "WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason FROM p)"
+)
+
+TYPED_LINES_SQL = f"WITH {PARSED_LINES_CTES}\nSELECT file_name, line_no, {', '.join(ATTRITION.names)} FROM q WHERE kind = 'data'"
+
+BAD_LINES_SQL = f"WITH {PARSED_LINES_CTES}\nSELECT file_name, line_no, reason, n_cells::INT AS n_cells, bad_column FROM q WHERE reason IS NOT NULL"
+
+CLEAN_LINES_SQL = (
+    f"WITH {PARSED_LINES_CTES}\nSELECT file_name, line_no, regexp_extract(file_name, 'hr_attrition_([0-9]{{6}})', 1) AS export_month, "
+    f"{', '.join(ATTRITION.names)} FROM q WHERE kind = 'data' AND reason IS NULL"
+)
+
+HEADER_CHECK_SQL = (
+    "SELECT file_name, coalesce(bool_or(line_no = 1 AND regexp_replace(line, '\\r$', '') = '"
+    + ",".join(ATTRITION.names)
+    + "'), false) AS header_ok, count(*) FILTER (WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS n_data_lines "
+    "FROM attrition_csv GROUP BY file_name"
+)

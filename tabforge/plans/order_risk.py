@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.hashing import keyed_split_col
 from tabforge.operators.forest import exact_forest, forest
 from tabforge.operators.vocabulary import collect_labels, vocabulary
+from tabforge.plans.duckdb_sql import split_expr
 from tabforge.plans.training import split_metrics
 from tabforge.sources.tables import read_table
 
@@ -50,11 +51,11 @@ def order_risk_split(spark: SparkSession, root: str) -> DataFrame:
     return order_risk_view(spark, root).select("row_id", keyed_split_col("row_id").alias("split"))
 
 
-def _indexer(train: DataFrame, columns: list[str]) -> StringIndexerModel:
+def _indexers(train: DataFrame, columns: list[str]) -> tuple[list[StringIndexerModel], int]:
+    """One fitted indexer per column (training rows only) and the largest vocabulary size."""
     labels = collect_labels(vocabulary(train, columns), columns)
-    return StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns], inputCols=columns, outputCols=[c + "_Idx" for c in columns], handleInvalid="keep"
-    ), max(len(v) for v in labels.values())
+    models = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=c + "_Idx", handleInvalid="keep") for c in columns]
+    return models, max(len(v) for v in labels.values())
 
 
 def order_risk_entry(spark: SparkSession, root: str) -> DataFrame:
@@ -64,10 +65,10 @@ def order_risk_entry(spark: SparkSession, root: str) -> DataFrame:
         keyed_split_col("row_id").alias("split"),
     )
     train = view.where(F.col("split") == "train")
-    indexer, largest = _indexer(train, CATEGORIES)
+    indexers, largest = _indexers(train, CATEGORIES)
     vec = VectorAssembler(inputCols=NUMERIC + [c + "_Idx" for c in CATEGORIES], outputCol="features", handleInvalid="keep")
     est = forest(max_bins=max(32, largest + 1))
-    model = Pipeline(stages=[indexer, vec, est]).fit(train.sortWithinPartitions("row_id"))
+    model = Pipeline(stages=[*indexers, vec, est]).fit(train.sortWithinPartitions("row_id"))
     valid = view.where(F.col("split") == "valid")
     scored = train.select("split", "label", F.lit(None).cast("double").alias("prediction")).unionByName(
         model.transform(valid).select("split", "label", "prediction")
@@ -82,11 +83,39 @@ def order_risk_depth1(spark: SparkSession, root: str) -> DataFrame:
     )
     vocab = vocabulary(view, ["o_orderpriority"])
     labels = collect_labels(vocab, ["o_orderpriority"])["o_orderpriority"]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels], inputCols=["o_orderpriority"], outputCols=["k_Idx"], handleInvalid="keep"
-    )
+    indexer = StringIndexerModel.from_labels(labels, inputCol="o_orderpriority", outputCol="k_Idx", handleInvalid="keep")
     vec = VectorAssembler(inputCols=["k_Idx"], outputCol="features")
     est = exact_forest(max_depth=1, max_bins=max(32, len(labels) + 1))
     model: PipelineModel = Pipeline(stages=[indexer, vec, est]).fit(view.where(F.col("o_orderpriority").isNotNull()).sortWithinPartitions("row_id"))
     keys = vocab.select(F.col("category").alias("o_orderpriority"))
     return model.transform(keys).select(F.col("o_orderpriority").alias("k"), F.round("prediction", 6).alias("prediction"))
+
+
+# -- DuckDB statements of the results above ----------------------------------
+
+ORDER_RISK_SQL = """SELECT o_orderkey AS row_id, o_totalprice, c_acctbal, o_orderpriority, c_mktsegment, n_name,
+       'Y' AS constant_flag,
+       CASE WHEN o_orderstatus = 'F' THEN 'Yes' ELSE 'No' END AS fulfilled,
+       CASE WHEN (o_orderpriority IN ('1-URGENT', '2-HIGH') AND c_acctbal < 3000)
+              OR o_totalprice > 450000 THEN 'Yes' ELSE 'No' END AS at_risk
+FROM orders
+JOIN customer ON o_custkey = c_custkey
+JOIN nation ON c_nationkey = n_nationkey"""
+
+ORDER_RISK_SPLITS_SQL = f"SELECT row_id, {split_expr('row_id')} AS split FROM ({ORDER_RISK_SQL})"
+
+PRIORITY_BEST_CUT_SQL = f"""WITH order_risk AS ({ORDER_RISK_SQL}),
+g AS (
+  SELECT o_orderpriority AS k, count(*) AS n, sum((fulfilled = 'Yes')::INT) AS y
+  FROM order_risk GROUP BY 1
+), c AS (
+  SELECT k, y / n AS m, sum(n) OVER w AS ln, sum(y) OVER w AS ly,
+         sum(n) OVER () AS tn, sum(y) OVER () AS ty
+  FROM g WINDOW w AS (ORDER BY y / n, k)
+), b AS (
+  SELECT * FROM c WHERE ln < tn
+  ORDER BY ly * ly / ln + (ty - ly) * (ty - ly) / (tn - ln) DESC LIMIT 1
+)
+SELECT c.k, round(CASE WHEN c.m <= b.m THEN b.ly / b.ln
+                       ELSE (b.ty - b.ly) / (b.tn - b.ln) END, 6) AS prediction
+FROM c, b"""

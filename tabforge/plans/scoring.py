@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.features import features_array
 from tabforge.operators.forest import describe_trees
-from tabforge.operators.persistence import find_stage
+from tabforge.operators.persistence import find_stages
 from tabforge.operators.stages import DictionaryEncoder, DropColumns, dictionary_encoders
 from tabforge.operators.usability import blocking
 from tabforge.operators.vocabulary import labels_of
+from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.models import ensure_staff_model
 from tabforge.plans.staff_reports import check_scoring_schema, staff_preparation
 from tabforge.plans.training import fit_model
@@ -43,8 +44,8 @@ def model_codes(model: PipelineModel) -> dict[str, dict[str, int]]:
 
 
 def model_labels(model: PipelineModel, spec: TableSpec = ATTRITION) -> dict[str, list[str]]:
-    indexer = find_stage(model, StringIndexerModel)
-    return labels_of(indexer, spec) if indexer is not None else {}
+    """The vocabulary stored in a fitted pipeline's indexer stages."""
+    return labels_of(find_stages(model, StringIndexerModel))
 
 
 def score_rows(
@@ -194,3 +195,31 @@ def encoder_stage_roundtrip(spark: SparkSession, root: str, spec: TableSpec = AT
     other = spark.newSession()
     reloaded = PipelineModel.read().session(other).load(path)
     return reloaded.transform(staff_records(spark, root)).select("record_id", *spec.dictionary)
+
+
+# -- DuckDB statements of the results above ----------------------------------
+
+UNSCORABLE_SQL = _sql.scoring_sql("SELECT row_id, batch_id, blocking_column, reason FROM checked WHERE reason IS NOT NULL")
+
+BATCH_BLOCKING_COUNTS_SQL = _sql.scoring_sql(
+    """SELECT batch_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE reason IS NULL) AS n_scorable,
+       count(*) FILTER (WHERE reason = 'null') AS n_null,
+       count(*) FILTER (WHERE reason = 'unknown_code') AS n_unknown_code,
+       count(*) FILTER (WHERE reason = 'unseen_category') AS n_unseen,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM checked GROUP BY batch_id"""
+)
+
+SCORING_FEATURES_SQL = _sql.scoring_sql(
+    "SELECT row_id, [" + ", ".join(_sql.slot_values()) + "]::DOUBLE[] AS features FROM checked WHERE reason IS NULL"
+)
+
+
+MEAN_BASELINE_SQL = _sql.staff_sql(
+    f"""SELECT count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'valid') AS n_valid,
+       avg(label) FILTER (WHERE split = 'train') AS train_mean,
+       sqrt(avg(power(label - (SELECT avg(label) FROM usable WHERE split = 'train'), 2)) FILTER (WHERE split = 'valid')) AS rmse
+FROM (SELECT u.* FROM usable u {" ".join(f"JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.category = u.{c}" for c in _sql.INDEXED)})"""
+)

@@ -9,6 +9,7 @@ aggregations with partial aggregation before their shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,7 @@ from tabforge.functions.lookup import code_lookup
 from tabforge.operators.features import features_array
 from tabforge.operators.stages import DropColumns, dictionary_encoders
 from tabforge.operators.vocabulary import stacked_categories
+from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.preparation import Preparation
 from tabforge.sources.tables import read_codes, read_table, rows_to_score, staff_records
 from tabforge.spec import ATTRITION, INT, STRING, TableSpec
@@ -81,7 +83,7 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def _index_rows(spark: SparkSession, root: str, handle_invalid: str, spec: TableSpec = ATTRITION) -> DataFrame:
     prep = staff_preparation(spark, root, spec)
-    indexed = prep.indexer(handle_invalid).transform(rows_to_score(spark, root))
+    indexed = PipelineModel(prep.indexer(handle_invalid)).transform(rows_to_score(spark, root))
     return indexed.select("row_id", *[spec.index_col(c) for c in spec.indexed])
 
 
@@ -208,3 +210,112 @@ def check_scoring_schema(schema: T.StructType, spec: TableSpec = ATTRITION) -> N
     bad = [(n, _TYPE_NAMES[k], found.get(n.lower())) for n, k in spec.scoring_columns if found.get(n.lower()) != _TYPE_NAMES[k]]
     if bad:
         raise ValueError(f"table does not fit the scoring schema: {bad}")
+
+
+# -- DuckDB statements of the results above ----------------------------------
+
+
+RECORD_LABELS_SQL = _sql.staff_sql("SELECT record_id, label FROM lab")
+
+RECORD_SPLITS_SQL = _sql.staff_sql("SELECT record_id, split FROM lab")
+
+SPLIT_COUNTS_SQL = _sql.staff_sql(
+    """SELECT split, count(*) AS n_records, count(label) AS n_labelled,
+       count(*) FILTER (WHERE label = 1) AS n_positive,
+       CASE WHEN count(label) > 0 THEN (count(*) FILTER (WHERE label = 1))::DOUBLE / count(label) END AS positive_rate
+FROM lab GROUP BY split"""
+)
+
+FIXED_CODES_SQL = _sql.staff_sql(
+    "SELECT record_id, " + ", ".join(f"{c}_code AS {c}" for c in _sql.DICT_COLS) + " FROM lab"
+)
+
+WITHOUT_IGNORED_SQL = "SELECT * EXCLUDE (Over18) FROM staff_to_score"
+
+VOCABULARY_SQL = _sql.staff_sql("SELECT column_name, category, idx, n_records FROM vocab")
+
+_VOCAB_SIZE = "(SELECT count(*) FROM vocab WHERE column_name = '{c}')::DOUBLE"
+
+INDEXES_WITH_EXTRA_BUCKET_SQL = _sql.staff_sql(
+    "SELECT s.row_id, "
+    + ", ".join(f"coalesce(v_{c}.idx, {_VOCAB_SIZE.format(c=c)}) AS {c}_Idx" for c in _sql.INDEXED)
+    + "\nFROM staff_to_score s\n"
+    + "\n".join(f"LEFT JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.category = s.{c}" for c in _sql.INDEXED)
+)
+
+INDEXES_OF_KNOWN_ROWS_SQL = _sql.staff_sql(
+    "SELECT s.row_id, "
+    + ", ".join(f"v_{c}.idx AS {c}_Idx" for c in _sql.INDEXED)
+    + "\nFROM staff_to_score s\n"
+    + "\n".join(f"JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.category = s.{c}" for c in _sql.INDEXED)
+)
+
+UNSEEN_VALUES_SQL = _sql.staff_sql(
+    "SELECT source, column_name, category, count(*) AS n_rows FROM (\n  "
+    + "\n  UNION ALL ".join(
+        [f"SELECT 'valid' AS source, '{c}' AS column_name, {c} AS category FROM lab WHERE split = 'valid'" for c in _sql.INDEXED]
+        + [f"SELECT 'score', '{c}', {c} FROM staff_to_score" for c in _sql.INDEXED]
+    )
+    + "\n) x WHERE category IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM vocab v WHERE v.column_name = x.column_name AND v.category = x.category)\n"
+    "GROUP BY source, column_name, category"
+)
+
+SLOT_LAYOUT_SQL = _sql.staff_sql(
+    "SELECT l.slot, l.column_name, l.role, (CASE WHEN l.role = 'indexed' THEN vs.n WHEN l.role = 'dictionary' THEN cs.n END)::INT AS n_categories\n"
+    "FROM (VALUES "
+    + ", ".join(f"({i}, '{c}', '{ATTRITION.role(c)}')" for i, c in enumerate(ATTRITION.slot_columns))
+    + ") l(slot, column_name, role)\n"
+    "LEFT JOIN (SELECT column_name, count(*) AS n FROM vocab GROUP BY column_name) vs ON vs.column_name = l.column_name\n"
+    "LEFT JOIN (SELECT map_name, count(DISTINCT source_value) AS n FROM code_maps GROUP BY map_name) cs ON cs.map_name = l.column_name"
+)
+
+_PREPARED_JOINS = "\n".join(
+    f"JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.category = u.{c}" for c in _sql.INDEXED
+)
+_PREPARED_SLOTS = ", ".join(
+    f"v_{c}.idx" if c in _sql.INDEXED else (f"u.{c}_code::DOUBLE" if c in _sql.DICT_COLS else f"u.{c}::DOUBLE")
+    for c in ATTRITION.slot_columns
+)
+
+TRAINING_FEATURES_SQL = _sql.staff_sql(
+    f"SELECT u.record_id, u.split, [{_PREPARED_SLOTS}]::DOUBLE[] AS features, u.label FROM usable u\n{_PREPARED_JOINS}"
+)
+
+TRAINING_SLOT_VALUES_SQL = _sql.staff_sql(
+    "SELECT record_id, slot::INT AS slot, value FROM (\n"
+    f"  SELECT u.record_id, unnest(range(0, {len(ATTRITION.slot_columns)})) AS slot, unnest([{_PREPARED_SLOTS}]) AS value\n"
+    f"  FROM usable u\n{_PREPARED_JOINS}\n  WHERE u.split = 'train')"
+)
+
+
+def _quality_branch(table: str, col: str, source: str) -> str:
+    if col in [*_sql.DICT_COLS, ATTRITION.target]:
+        outside = (
+            f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_maps m "
+            f"WHERE m.map_name = '{col}' AND m.source_value = t.{col}))"
+        )
+    else:
+        outside = "0::BIGINT"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE {col} IS NULL) AS n_null, {outside} AS n_outside FROM {source} t"
+    )
+
+
+COLUMN_QUALITY_SQL = _sql.staff_sql(
+    "\nUNION ALL ".join(
+        [_quality_branch("staff_attrition", c, "recs") for c in [*ATTRITION.scoring_names, ATTRITION.target]]
+        + [_quality_branch("staff_to_score", c, "staff_to_score") for c in ATTRITION.scoring_names]
+    )
+)
+
+SCORING_SCHEMA_SQL = (
+    "WITH expected(position, column_name, expected_type) AS (VALUES "
+    + ", ".join(f"({i}, '{n}', '{_TYPE_NAMES[k]}')" for i, (n, k) in enumerate(ATTRITION.scoring_columns))
+    + "),\nfound AS (SELECT lower(column_name) AS lname, CASE data_type WHEN 'INTEGER' THEN 'int' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS found_type "
+    "FROM information_schema.columns WHERE table_name = 'staff_to_score')\n"
+    "SELECT e.position, e.column_name, e.expected_type, f.found_type, coalesce(f.found_type = e.expected_type, false) AS ok "
+    "FROM expected e LEFT JOIN found f ON f.lname = lower(e.column_name)"
+)

@@ -73,6 +73,7 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, spec: TableSpec = ATTRITION) -> str:
     """Ingest the export files in ``lines`` that ``target`` has not ingested yet.
 
+    ``lines`` must hold every line of each export file it mentions.
     Returns the committed run's id.
     """
     tables = CommittedTables(spark, target)

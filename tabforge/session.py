@@ -57,10 +57,12 @@ class Files:
         self._fs.mkdirs(self._p(path))
 
     def children(self, path: str) -> list[str]:
-        """Names of the entries directly below ``path``; empty when absent."""
+        """Names of the visible entries directly below ``path`` (hidden ``.`` and
+        ``_`` files left out); empty when absent."""
         if not self.exists(path):
             return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)))
+        names = (str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)))
+        return sorted(n for n in names if not n.startswith((".", "_")))
 
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))

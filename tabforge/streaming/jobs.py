@@ -120,7 +120,12 @@ def ingest_stream(
     once: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Ingest export files as they land (see :func:`tabforge.plans.exports.ingest_lines`)."""
+    """Ingest export files as they land (see :func:`tabforge.plans.exports.ingest_lines`).
+
+    Each landed Parquet file holds the lines of whole export files: an
+    export file is recorded as ingested with the micro-batch that first
+    carries it, and its lines in later micro-batches are skipped.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_lines(batch.sparkSession, batch, target)

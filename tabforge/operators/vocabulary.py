@@ -57,14 +57,18 @@ def vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def collect_labels(vocab: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Labels of each column in index order, checked against ``max_categories``."""
-    sizes = {r["column_name"]: r["n"] for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_big:
-        raise ValueError(f"vocabulary larger than {max_categories} categories: {too_big}")
+    """Labels of each column in index order, in one job.
+
+    At most ``max_categories + 1`` ranks per column reach the driver; a
+    column that has more than ``max_categories`` categories is an error.
+    """
+    rows = vocab.where(F.col("idx") <= float(max_categories)).select("column_name", "category", "idx").collect()
     labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in vocab.select("column_name", "category", "idx").orderBy("column_name", "idx").collect():
+    for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         labels.setdefault(r["column_name"], []).append(r["category"])
+    too_big = [c for c, v in labels.items() if len(v) > max_categories]
+    if too_big:
+        raise ValueError(f"more than {max_categories} categories in {too_big}")
     return labels
 
 

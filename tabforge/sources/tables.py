@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabforge.spec import ATTRITION, TableSpec
 
@@ -20,7 +21,30 @@ MAX_CODE_ROWS = 100_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Table ``name`` under ``root``, with its times as UTC instants."""
+    return utc_instants(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def utc_instants(df: DataFrame) -> DataFrame:
+    """Times stored without a zone (``timestamp_ntz``) read as UTC instants.
+
+    The tables record UTC wall-clock times; as ``timestamp`` they compare,
+    order and convert correctly whatever the session's time zone is.  Other
+    columns, and column pruning into the scan, are unaffected.
+    """
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    if not ntz:
+        return df
+
+    # The cast reads the wall-clock time in the session's zone, fixed when the
+    # plan is analysed; shifting from UTC into that same zone first makes the
+    # instant the UTC one.
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    def as_instant(name: str):
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(name)).cast("timestamp").alias(name)
+
+    return df.select(*[as_instant(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:

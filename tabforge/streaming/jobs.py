@@ -24,7 +24,7 @@ from tabforge.plans.scoring import model_codes, model_labels, score_rows
 from tabforge.sources.tables import distinct_by_key
 from tabforge.spec import ATTRITION
 
-VALIDATION_SCHEMA = "request_id bigint, client_id string, received_at timestamp_ntz, status string, n_rows int"
+VALIDATION_SCHEMA = "request_id bigint, client_id string, received_at timestamp, status string, n_rows int"
 SCORE_SCHEMA = "row_id bigint, batch_id string, status string, prediction double"
 
 

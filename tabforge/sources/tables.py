@@ -48,14 +48,30 @@ def utc_instants(df: DataFrame) -> DataFrame:
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key.  Only for tables whose rows with equal keys are copies."""
+    """One row per key.  Only for tables whose rows with equal keys are copies.
+
+    The result is hash-partitioned on ``key``, so later grouping by the key
+    (answers regrouped per request, say) needs no second shuffle.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 
 
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """One row per key of a table whose repeated keys repeat the whole row.
+
+    Grouping on every column runs as a hash aggregate, with the copies
+    collapsed before the shuffle; keeping the first row of each key
+    (``dropDuplicates(key)``) would sort every row on both sides of it.
+    Use it where nothing later relies on partitioning by the key.
+    """
+    return df.distinct()
+
+
 def staff_records(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled staff records, one row per ``record_id``."""
-    return distinct_by_key(read_table(spark, root, "staff_attrition"), "record_id")
+    """Labelled staff records, one row per ``record_id`` (a repeated
+    ``record_id`` is a whole repeated row)."""
+    return distinct_copies(read_table(spark, root, "staff_attrition"))
 
 
 def rows_to_score(spark: SparkSession, root: str) -> DataFrame:

@@ -147,6 +147,22 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, depth int, n_nodes int, n_leaves int")
 
 
+def forest_feature_importance(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
+    """Share of the forest's variance reduction credited to each feature slot.
+
+    One row per slot: its source column, role and importance (non-negative,
+    summing to 1 over the slots), fitted exactly as :func:`fit_forest`.  A
+    column that never varies among training records is never split on and
+    gets 0.
+    """
+    prep = staff_preparation(spark, root, spec).cache_records()
+    fitted = fit_model(prep)
+    weights = fitted.forest.featureImportances.toArray()
+    fitted.release()
+    rows = [(i, c, spec.role(c), float(weights[i])) for i, c in enumerate(spec.slot_columns)]
+    return spark.createDataFrame(rows, "slot int, column_name string, role string, importance double")
+
+
 def holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
     """Validation error of the fitted forest beside the constant-mean baseline."""
     prep = staff_preparation(spark, root).cache_records()
@@ -194,7 +210,8 @@ def encoder_stage_roundtrip(spark: SparkSession, root: str, spec: TableSpec = AT
     PipelineModel(stages).write().save(path)
     other = spark.newSession()
     reloaded = PipelineModel.read().session(other).load(path)
-    return reloaded.transform(staff_records(spark, root)).select("record_id", *spec.dictionary)
+    records = staff_records(spark, root, ["record_id", *spec.ignored, *spec.dictionary])
+    return reloaded.transform(records).select("record_id", *spec.dictionary)
 
 
 # -- DuckDB statements of the results above ----------------------------------

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.functions.hashing import keyed_split_col
 from tabforge.functions.lookup import code_lookup
 from tabforge.operators.features import features_array
 from tabforge.operators.stages import DropColumns, dictionary_encoders
+from tabforge.operators.usability import label_col
 from tabforge.operators.vocabulary import stacked_categories
 from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.preparation import Preparation
@@ -32,21 +34,32 @@ def staff_preparation(spark: SparkSession, root: str, spec: TableSpec = ATTRITIO
 # -- labels and splits ----------------------------------------------------
 
 
+def _labels_and_splits(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
+    """``(record_id, label, split)`` read from the key and target columns only."""
+    codes = read_codes(spark, root, spec)
+    records = staff_records(spark, root, ["record_id", spec.target])
+    return records.select(
+        "record_id",
+        label_col(spec, codes).alias("label"),
+        keyed_split_col(F.col("record_id")).alias("split"),
+    )
+
+
 def derive_attrition_label(spark: SparkSession, root: str) -> DataFrame:
     """``(record_id, label)``: Attrition coded 0/1, null for any other text."""
-    return staff_preparation(spark, root).labelled.select("record_id", "label")
+    return _labels_and_splits(spark, root).select("record_id", "label")
 
 
 def keyed_split(spark: SparkSession, root: str) -> DataFrame:
     """``(record_id, split)`` from the key's hash alone."""
-    return staff_preparation(spark, root).labelled.select("record_id", "split")
+    return staff_records(spark, root, ["record_id"]).select("record_id", keyed_split_col(F.col("record_id")).alias("split"))
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
     """Records, labelled records and positives per split."""
-    labelled = staff_preparation(spark, root).labelled
     return (
-        labelled.groupBy("split")
+        _labels_and_splits(spark, root)
+        .groupBy("split")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.count("label").alias("n_labelled"),
@@ -62,7 +75,7 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 def encode_fixed_categories(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
     """``(record_id, <dictionary columns>)`` coded in place by the saveable stages."""
     codes = read_codes(spark, root, spec)
-    df = staff_records(spark, root)
+    df = staff_records(spark, root, ["record_id", *spec.dictionary])
     for stage in dictionary_encoders(codes, spec.dictionary):
         df = stage.transform(df)
     return df.select("record_id", *spec.dictionary)
@@ -148,7 +161,10 @@ def assemble_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records left out of training with the reason and the blocking column."""
+    """``(record_id, split, reason, blocking_column)`` of records left out of
+    training or validation: ``unlabelled`` (Attrition not a dictionary value),
+    else the first blocking column in scoring order, the training vocabulary
+    included (``null``, ``unknown_code``, ``unseen_category``)."""
     return staff_preparation(spark, root).quarantine()
 
 
@@ -319,3 +335,12 @@ SCORING_SCHEMA_SQL = (
     "SELECT e.position, e.column_name, e.expected_type, f.found_type, coalesce(f.found_type = e.expected_type, false) AS ok "
     "FROM expected e LEFT JOIN found f ON f.lname = lower(e.column_name)"
 )
+
+QUARANTINED_RECORDS_SQL = _sql.staff_sql(
+    f"""SELECT s.record_id, s.split,
+       CASE WHEN s.label IS NULL THEN 'unlabelled' ELSE {_sql.BLOCK_REASON} END AS reason,
+       CASE WHEN s.label IS NULL THEN '{ATTRITION.target}' ELSE {_sql.BLOCK_COLUMN} END AS blocking_column
+FROM lab s
+  {_sql.scoring_joins('s')}
+WHERE s.label IS NULL OR ({_sql.BLOCK_REASON}) IS NOT NULL"""
+)

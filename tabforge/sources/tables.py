@@ -68,10 +68,18 @@ def distinct_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def staff_records(spark: SparkSession, root: str) -> DataFrame:
+def staff_records(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Labelled staff records, one row per ``record_id`` (a repeated
-    ``record_id`` is a whole repeated row)."""
-    return distinct_copies(read_table(spark, root, "staff_attrition"))
+    ``record_id`` is a whole repeated row).
+
+    With ``columns`` only those are read: copies stay copies after a
+    projection, so the projection goes before the deduplication and the
+    scan reads just those columns.
+    """
+    table = read_table(spark, root, "staff_attrition")
+    if columns is not None:
+        table = table.select(*columns)
+    return distinct_copies(table)
 
 
 def rows_to_score(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tabforge.plans.order_risk import order_risk_entry
 from tabforge.plans.scoring import (
     encoder_stage_roundtrip,
     fit_forest,
+    forest_feature_importance,
     holdout_rmse,
     save_and_reload_model,
     score_rows,
@@ -28,6 +29,7 @@ from tabforge.plans.staff_reports import encode_fixed_categories, staff_preparat
 from tabforge.plans.training import fit_model
 from tabforge.session import work_dir
 from tabforge.sources.tables import rows_to_score
+from tabforge.spec import ATTRITION
 
 
 def test_order_risk_learns_planted_rule(spark, sf0001):
@@ -44,6 +46,15 @@ def test_forest_shape_and_reproducibility(spark, sf0001):
         assert 0 <= t.depth <= 5 and t.n_nodes == 2 * t.n_leaves - 1
 
 
+def test_feature_importance_shares(spark, sf0001):
+    rows = forest_feature_importance(spark, sf0001).orderBy("slot").collect()
+    assert [r.column_name for r in rows] == ATTRITION.slot_columns
+    assert all(r.importance >= 0.0 for r in rows)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    # EmployeeCount is 1 on every record, so no tree can split on it.
+    assert next(r.importance for r in rows if r.column_name == "EmployeeCount") == 0.0
+
+
 def test_holdout_quality_band(spark, sf001):
     r = holdout_rmse(spark, sf001).collect()[0]
     assert r.n_valid >= 500

@@ -59,11 +59,16 @@ def _indexers(train: DataFrame, columns: list[str]) -> tuple[list[StringIndexerM
 
 
 def order_risk_entry(spark: SparkSession, root: str) -> DataFrame:
-    """Learn the planted ``at_risk`` rule: split sizes, forest error and baseline error."""
+    """Learn the planted ``at_risk`` rule: split sizes, forest error and baseline error.
+
+    An order with a missing price or balance cannot be placed in the trees,
+    so it is left out of both splits (the counts are of the rows used); a
+    missing category goes to its indexer's extra bucket.
+    """
     view = order_risk_view(spark, root).select(
         "row_id", *NUMERIC, *CATEGORIES, F.when(F.col("at_risk") == "Yes", 1).otherwise(0).alias("label"),
         keyed_split_col("row_id").alias("split"),
-    )
+    ).where(" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC))
     train = view.where(F.col("split") == "train")
     indexers, largest = _indexers(train, CATEGORIES)
     vec = VectorAssembler(inputCols=NUMERIC + [c + "_Idx" for c in CATEGORIES], outputCol="features", handleInvalid="keep")
@@ -77,7 +82,12 @@ def order_risk_entry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_risk_depth1(spark: SparkSession, root: str) -> DataFrame:
-    """Exact depth-1 forest on order priority for the ``fulfilled`` label, fitted on every row."""
+    """Exact depth-1 forest on order priority for the ``fulfilled`` label, fitted on every row.
+
+    A missing priority is a category of its own (the indexer's extra
+    bucket), so every row trains; one row per priority, the missing one
+    included when it occurs.
+    """
     view = order_risk_view(spark, root).select(
         "row_id", "o_orderpriority", F.when(F.col("fulfilled") == "Yes", 1).otherwise(0).alias("label")
     )
@@ -86,8 +96,8 @@ def order_risk_depth1(spark: SparkSession, root: str) -> DataFrame:
     indexer = StringIndexerModel.from_labels(labels, inputCol="o_orderpriority", outputCol="k_Idx", handleInvalid="keep")
     vec = VectorAssembler(inputCols=["k_Idx"], outputCol="features")
     est = exact_forest(max_depth=1, max_bins=max(32, len(labels) + 1))
-    model: PipelineModel = Pipeline(stages=[indexer, vec, est]).fit(view.where(F.col("o_orderpriority").isNotNull()).sortWithinPartitions("row_id"))
-    keys = vocab.select(F.col("category").alias("o_orderpriority"))
+    model: PipelineModel = Pipeline(stages=[indexer, vec, est]).fit(view.sortWithinPartitions("row_id"))
+    keys = view.select("o_orderpriority").distinct()
     return model.transform(keys).select(F.col("o_orderpriority").alias("k"), F.round("prediction", 6).alias("prediction"))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +9,34 @@ from pyspark.sql import functions as F
 _INT_TEXT = r"^-?[0-9]+\z"
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_list(column_sql: str, values) -> str:
+    """SQL that ``column_sql`` equals one of ``values`` exactly (false when there are none)."""
+    values = list(values)
+    if not values:
+        return "false"
+    return f"{column_sql} IN ({', '.join(sql_string(v) for v in values)})"
+
+
 def map_literal(mapping: dict[str, int]) -> Column:
-    """A literal ``map<string,int>``; Catalyst folds it into a constant."""
+    """A literal ``map<string,int>``; Catalyst folds it into a constant.
+
+    It is written as one SQL expression, so building it costs one call into
+    the JVM however many entries it has.
+    """
     if not mapping:
-        return F.create_map().cast("map<string,int>")
-    pairs = chain.from_iterable((F.lit(k), F.lit(int(v))) for k, v in sorted(mapping.items()))
-    return F.create_map(*pairs)
+        return F.expr("cast(map() AS map<string,int>)")
+    pairs = ", ".join(f"{sql_string(k)}, {int(v)}" for k, v in sorted(mapping.items()))
+    return F.expr(f"map({pairs})")
 
 
 def code_lookup(col: Column | str, mapping: dict[str, int]) -> Column:

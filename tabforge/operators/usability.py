@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabforge.functions.lookup import code_lookup
+from tabforge.functions.lookup import code_lookup, in_list, sql_name, sql_string
 from tabforge.spec import TableSpec
 
 NULL = "null"
@@ -19,12 +19,6 @@ UNKNOWN_CODE = "unknown_code"
 UNSEEN = "unseen_category"
 
 
-def _in_vocabulary(col: Column, labels: list[str]) -> Column:
-    if not labels:
-        return F.lit(False)
-    return col.isin(labels)
-
-
 def blocking(
     spec: TableSpec,
     codes: dict[str, dict[str, int]],
@@ -32,23 +26,24 @@ def blocking(
 ) -> Column:
     """``struct(column, reason)`` of the first blocking column, or null.
 
-    Without ``labels`` the indexed columns are checked for nulls only.
+    Without ``labels`` the indexed columns are checked for nulls only.  The
+    check is one SQL expression, so building it costs one call into the
+    JVM whatever the size of the dictionaries and vocabularies; the
+    optimizer turns each long value list into a hash set.
     """
     checks = []
-    for name, kind in spec.scoring_columns:
+    for name, _ in spec.scoring_columns:
         if name in spec.ignored:
             continue
-        c = F.col(name)
+        col = sql_name(name)
+        whens = [f"WHEN {col} IS NULL THEN '{NULL}'"]
         if name in spec.dictionary:
-            reason = F.when(c.isNull(), F.lit(NULL)).when(code_lookup(c, codes.get(name, {})).isNull(), F.lit(UNKNOWN_CODE))
-        elif name in spec.indexed:
-            reason = F.when(c.isNull(), F.lit(NULL))
-            if labels is not None:
-                reason = reason.when(~_in_vocabulary(c, labels.get(name, [])), F.lit(UNSEEN))
-        else:
-            reason = F.when(c.isNull(), F.lit(NULL))
-        checks.append(F.when(reason.isNotNull(), F.struct(F.lit(name).alias("column"), reason.alias("reason"))))
-    return F.coalesce(*checks)
+            whens.append(f"WHEN NOT {in_list(col, codes.get(name, {}))} THEN '{UNKNOWN_CODE}'")
+        elif name in spec.indexed and labels is not None:
+            whens.append(f"WHEN NOT {in_list(col, labels.get(name, []))} THEN '{UNSEEN}'")
+        reason = "CASE " + " ".join(whens) + " END"
+        checks.append(f"CASE WHEN {reason} IS NOT NULL THEN named_struct('column', {sql_string(name)}, 'reason', {reason}) END")
+    return F.expr("coalesce(" + ", ".join(checks) + ")")
 
 
 def label_col(spec: TableSpec, codes: dict[str, dict[str, int]]) -> Column:

@@ -24,6 +24,21 @@ def test_lookup_is_exact(spark):
     assert got == [1, None, None, None, None]
 
 
+# Made-up category values with quotes, backslashes, Unicode, a line break and an empty string.
+AWKWARD = ["it's", "back\\slash", "naïve, “quoted”", "line\nbreak", "a`b", "50%_x", ""]
+
+
+def test_lookup_and_blocking_keep_awkward_values_exact(spark):
+    codes = {k: i for i, k in enumerate(AWKWARD)}
+    df = spark.createDataFrame([(k,) for k in AWKWARD + ["IT'S", None]], "v string")
+    assert [r[0] for r in df.select(code_lookup("v", codes)).collect()] == [*range(len(AWKWARD)), None, None]
+    spec = TableSpec(columns=(("v", STRING), ("w", STRING), ("y", STRING)), target="y", dictionary=("v",), indexed=("w",))
+    rows = [(k, k) for k in AWKWARD] + [("x", "it's"), ("it's", "zz"), (None, "x")]
+    df = spark.createDataFrame(rows, "v string, w string")
+    got = [r[0] and tuple(r[0]) for r in df.select(blocking(spec, {"v": codes}, {"w": AWKWARD})).collect()]
+    assert got == [None] * len(AWKWARD) + [("v", "unknown_code"), ("w", "unseen_category"), ("v", "null")]
+
+
 def test_strict_int(spark):
     texts = ["12", "-3", "+3", " 4", "12.5", "1,200", "NA", "∞", "99999999999", "-2147483648", "2147483648", "007", None]
     df = spark.createDataFrame([(t,) for t in texts], "v string")

@@ -10,6 +10,7 @@ nations are a fixed 25-row dimension.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -63,22 +64,33 @@ def order_risk_entry(spark: SparkSession, root: str) -> DataFrame:
 
     An order with a missing price or balance cannot be placed in the trees,
     so it is left out of both splits (the counts are of the rows used); a
-    missing category goes to its indexer's extra bucket.
+    missing category goes to its indexer's extra bucket.  The joined view is
+    kept (memory, then disk) for the vocabulary, the forest's passes and
+    the evaluation, and released before the one-row result is returned.
     """
-    view = order_risk_view(spark, root).select(
-        "row_id", *NUMERIC, *CATEGORIES, F.when(F.col("at_risk") == "Yes", 1).otherwise(0).alias("label"),
-        keyed_split_col("row_id").alias("split"),
-    ).where(" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC))
-    train = view.where(F.col("split") == "train")
-    indexers, largest = _indexers(train, CATEGORIES)
-    vec = VectorAssembler(inputCols=NUMERIC + [c + "_Idx" for c in CATEGORIES], outputCol="features", handleInvalid="keep")
-    est = forest(max_bins=max(32, largest + 1))
-    model = Pipeline(stages=[*indexers, vec, est]).fit(train.sortWithinPartitions("row_id"))
-    valid = view.where(F.col("split") == "valid")
-    scored = train.select("split", "label", F.lit(None).cast("double").alias("prediction")).unionByName(
-        model.transform(valid).select("split", "label", "prediction")
+    view = (
+        order_risk_view(spark, root)
+        .select(
+            "row_id", *NUMERIC, *CATEGORIES, F.when(F.col("at_risk") == "Yes", 1).otherwise(0).alias("label"),
+            keyed_split_col("row_id").alias("split"),
+        )
+        .where(" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return split_metrics(scored).select("n_train", "n_valid", "rmse", "baseline_rmse")
+    try:
+        train = view.where(F.col("split") == "train")
+        indexers, largest = _indexers(train, CATEGORIES)
+        vec = VectorAssembler(inputCols=NUMERIC + [c + "_Idx" for c in CATEGORIES], outputCol="features", handleInvalid="keep")
+        est = forest(max_bins=max(32, largest + 1))
+        model = Pipeline(stages=[*indexers, vec, est]).fit(train.sortWithinPartitions("row_id"))
+        valid = view.where(F.col("split") == "valid")
+        scored = train.select("split", "label", F.lit(None).cast("double").alias("prediction")).unionByName(
+            model.transform(valid).select("split", "label", "prediction")
+        )
+        m = split_metrics(scored).select("n_train", "n_valid", "rmse", "baseline_rmse").first()
+    finally:
+        view.unpersist()
+    return spark.createDataFrame([tuple(m)], "n_train bigint, n_valid bigint, rmse double, baseline_rmse double")
 
 
 def order_risk_depth1(spark: SparkSession, root: str) -> DataFrame:

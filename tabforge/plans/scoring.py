@@ -37,7 +37,7 @@ def model_codes(model: PipelineModel) -> dict[str, dict[str, int]]:
     out = {}
     for stage in model.stages:
         if isinstance(stage, DictionaryEncoder):
-            out[stage.getInputCol()] = dict(stage.getMapping())
+            out.update(stage.codes())
         elif isinstance(stage, PipelineModel):
             out.update(model_codes(stage))
     return out

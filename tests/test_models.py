@@ -28,7 +28,7 @@ from tabforge.plans.scoring import (
 from tabforge.plans.staff_reports import encode_fixed_categories, staff_preparation
 from tabforge.plans.training import fit_model
 from tabforge.session import work_dir
-from tabforge.sources.tables import rows_to_score
+from tabforge.sources.tables import read_codes, rows_to_score
 from tabforge.spec import ATTRITION
 
 
@@ -151,10 +151,12 @@ def test_stage_types_in_saved_model(spark, sf0001):
     store = ensure_staff_model(spark, sf0001)
     model = PipelineModel.load(store.model_path(store.current()))
     names = [type(s).__name__ for s in model.stages]
-    assert names[:5] == ["DropColumns"] + ["DictionaryEncoder"] * 4
-    assert names[-1] == "RandomForestRegressionModel"
+    assert names[:2] == ["DropColumns", "DictionaryEncoder"]
+    assert names[2:5] == ["StringIndexerModel"] * 3
+    assert names[-2:] == ["VectorAssembler", "RandomForestRegressionModel"]
+    assert model.stages[1].codes() == {c: read_codes(spark, sf0001)[c] for c in ATTRITION.dictionary}
     meta = " ".join(r.value for r in spark.read.text(f"{store.model_path(store.current())}/stages/*/metadata").collect())
-    assert '"mapping"' in meta and "dill" not in meta and "pickle" not in meta
+    assert '"mappings"' in meta and "dill" not in meta and "pickle" not in meta
 
 
 @pytest.mark.parametrize("bad", ["drop", "retype"])

@@ -15,12 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.models import train_and_publish
 from tabforge.plans.preparation import Preparation
 from tabforge.session import fresh_name, work_dir
 from tabforge.sources.committed import CommittedTables
-from tabforge.sources.csv_exports import clean_rows, header_check, parse_lines, quarantine_rows, typed_rows
-from tabforge.sources.tables import load_codes, read_table
+from tabforge.sources.csv_exports import (
+    clean_rows,
+    header_check,
+    parse_lines,
+    quarantine_rows,
+    read_csv_files,
+    typed_rows,
+    write_csv_files,
+)
+from tabforge.sources.tables import load_codes, read_table, staff_records
 from tabforge.spec import ATTRITION, TableSpec
 from tabforge.operators.persistence import ModelStore
 
@@ -70,6 +79,18 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
     return header_check(export_lines(spark, root))
 
 
+def staff_csv_round_trip(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
+    """Labelled staff records exported as headered CSV files in the training
+    layout, then read back with Spark's CSV reader under the declared schema.
+
+    The export is what a CSV-fed training run reads; reading it back gives
+    every record unchanged, nulls, blanks, quotes and commas included.
+    """
+    path = work_dir(spark, "csv", fresh_name("staff"))
+    write_csv_files(staff_records(spark, root, ["record_id", *spec.names]), path, spec)
+    return read_csv_files(spark, path, spec)
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, spec: TableSpec = ATTRITION) -> str:
     """Ingest the export files in ``lines`` that ``target`` has not ingested yet.
 
@@ -182,3 +203,5 @@ HEADER_CHECK_SQL = (
     + "'), false) AS header_ok, count(*) FILTER (WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS n_data_lines "
     "FROM attrition_csv GROUP BY file_name"
 )
+
+STAFF_CSV_SQL = _sql.staff_sql(f"SELECT {', '.join(ATTRITION.names)} FROM recs")

@@ -97,3 +97,20 @@ def read_csv_files(spark: SparkSession, path: str, spec: TableSpec = ATTRITION)
     null, a short row is padded with nulls and extra cells are dropped.
     """
     return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True)
+
+
+def write_csv_files(df: DataFrame, path: str, spec: TableSpec = ATTRITION) -> None:
+    """Write ``df`` as headered CSV files in the declared training layout.
+
+    Blanks at either end of a value are kept (Spark's writer trims them by
+    default), a null is an empty cell and an empty string is ``""``, so the
+    files read back exactly with :func:`read_csv_files`.
+    """
+    (
+        df.select(*spec.names)
+        .write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .mode("errorifexists")
+        .csv(path)
+    )

@@ -11,7 +11,7 @@ from tabforge.functions.lookup import code_lookup, strict_int
 from tabforge.operators.stages import DictionaryEncoder, DropColumns
 from tabforge.operators.usability import blocking
 from tabforge.operators.vocabulary import collect_labels, indexer_from_labels, vocabulary
-from tabforge.sources.csv_exports import header_check, parse_lines, quarantine_rows, typed_rows
+from tabforge.sources.csv_exports import header_check, parse_lines, quarantine_rows, read_csv_files, typed_rows
 from tabforge.spec import ATTRITION, INT, STRING, TableSpec
 
 TINY = TableSpec(columns=(("a", INT), ("b", STRING)), target="b", dictionary=(), indexed=())
@@ -100,6 +100,13 @@ def test_csv_lines(spark):
     assert check.header_ok is True and check.n_data_lines == 6
 
 
+def test_csv_files_read_under_declared_schema(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("x,y\nbad,y\n3\n4,z,extra\n", encoding="utf-8")
+    rows = read_csv_files(spark, str(path), TINY).collect()
+    assert [tuple(r) for r in rows] == [(None, "y"), (3, None), (4, "z")]
+
+
 def test_header_missing_or_swapped(spark):
     lines = spark.createDataFrame(
         [("g", 1, "b,a"), ("g", 2, "1,x"), ("h", 2, "1,x")], "file_name string, line_no int, line string"

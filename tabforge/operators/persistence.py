@@ -19,6 +19,10 @@ from tabforge.session import Files, fresh_name
 
 MARKER = "_PUBLISHED"
 
+# Loaded models by (Spark application, model folder).  A published version
+# is never changed, so one load serves every job of the application.
+_LOADED: dict[tuple[str, str], object] = {}
+
 
 class ModelStore:
     """Versioned models below ``root`` (any Hadoop-compatible path)."""
@@ -55,13 +59,24 @@ class ModelStore:
             raise FileNotFoundError(f"no published model in {self.root}")
         return v
 
+    def _cached(self, path: str, read):
+        key = (self.spark.sparkContext.applicationId, path)
+        if key not in _LOADED:
+            _LOADED[key] = read(path)
+        return _LOADED[key]
+
     def load(self, version: str | None = None) -> PipelineModel:
-        """The whole fitted pipeline of a version (default: the current one)."""
-        return PipelineModel.load(self.model_path(self._resolve(version)))
+        """The whole fitted pipeline of a version (default: the current one).
+
+        Reading a pipeline runs a few small jobs per stage, so a version is
+        read once per application and then reused.
+        """
+        return self._cached(self.model_path(self._resolve(version)), PipelineModel.load)
 
     def load_forest(self, version: str | None = None) -> RandomForestRegressionModel:
         """Only the forest stage of a saved pipeline, read from its own folder."""
-        return RandomForestRegressionModel.load(forest_stage_path(self.spark, self.model_path(self._resolve(version))))
+        path = forest_stage_path(self.spark, self.model_path(self._resolve(version)))
+        return self._cached(path, RandomForestRegressionModel.load)
 
 
 def forest_stage_path(spark: SparkSession, pipeline_path: str) -> str:

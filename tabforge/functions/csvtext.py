@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabforge.functions.lookup import sql_string
+
 _CELL = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 _QUOTED = r'^"((?:[^"]|"")*)"\z'
 
@@ -33,3 +35,10 @@ def unquote_cell(cell: Column) -> Column:
     inner = F.regexp_replace(F.regexp_extract(cell, _QUOTED, 1), '""', '"')
     value = F.when(cell.rlike(_QUOTED), inner).otherwise(cell)
     return F.when(cell == F.lit(""), F.lit(None).cast("string")).otherwise(value)
+
+
+def unquote_cell_sql(cell_sql: str) -> str:
+    """SQL form of :func:`unquote_cell` over the SQL expression ``cell_sql``."""
+    quoted = sql_string(_QUOTED)
+    inner = f"regexp_replace(regexp_extract({cell_sql}, {quoted}, 1), '\"\"', '\"')"
+    return f"CASE WHEN {cell_sql} = '' THEN NULL WHEN {cell_sql} RLIKE {quoted} THEN {inner} ELSE {cell_sql} END"

@@ -13,11 +13,11 @@ bits.  Typed rows keep every data line; an unparsable INT cell is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.functions.csvtext import csv_cells, strip_one_cr, unquote_cell
-from tabforge.functions.lookup import strict_int
+from tabforge.functions.csvtext import csv_cells, strip_one_cr, unquote_cell_sql
+from tabforge.functions.lookup import sql_name, sql_string, strict_int_sql
 from tabforge.spec import ATTRITION, INT, TableSpec
 
 SHORT = "short"
@@ -30,30 +30,27 @@ def parse_lines(lines: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
     n = len(spec.columns)
     text = lines.select("file_name", "line_no", strip_one_cr(F.col("line")).alias("_text"))
     split = text.select("file_name", "line_no", "_text", csv_cells(F.col("_text")).alias("_cells"))
-    cells = split.select(
+    # The wide steps are written as SQL: one call into the JVM per step
+    # however many columns the schema has.
+    cells = split.selectExpr(
         "file_name",
         "line_no",
         "_text",
-        F.size("_cells").alias("n_cells"),
-        *[unquote_cell(F.get(F.col("_cells"), i)).alias(f"_c{i}") for i in range(n)],
+        "size(_cells) AS n_cells",
+        *[f"{unquote_cell_sql(f'get(_cells, {i})')} AS _c{i}" for i in range(n)],
     )
-    typed: list[Column] = []
-    bad: list[Column] = []
+    typed: list[str] = []
+    bad: list[str] = []
     for i, (name, kind) in enumerate(spec.columns):
-        raw = F.col(f"_c{i}")
         if kind == INT:
-            value = strict_int(raw)
-            bad.append(F.when(raw.isNotNull() & value.isNull(), F.lit(name)))
+            value = strict_int_sql(f"_c{i}")
+            bad.append(f"CASE WHEN _c{i} IS NOT NULL AND ({value}) IS NULL THEN {sql_string(name)} END")
         else:
-            value = raw
-        typed.append(value.alias(name))
-    bad_column = F.coalesce(*bad) if bad else F.lit(None).cast("string")
-    kind = (
-        F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.col("_text") == "", F.lit("empty"))
-        .otherwise(F.lit("data"))
-    )
-    parsed = cells.select("file_name", "line_no", "_text", kind.alias("kind"), "n_cells", bad_column.alias("bad_column"), *typed)
+            value = f"_c{i}"
+        typed.append(f"{value} AS {sql_name(name)}")
+    bad_column = f"coalesce({', '.join(bad)})" if bad else "CAST(NULL AS STRING)"
+    kind = "CASE WHEN line_no = 1 THEN 'header' WHEN _text = '' THEN 'empty' ELSE 'data' END"
+    parsed = cells.selectExpr("file_name", "line_no", "_text", f"{kind} AS kind", "n_cells", f"{bad_column} AS bad_column", *typed)
     reason = (
         F.when(F.col("n_cells") < n, F.lit(SHORT))
         .when(F.col("n_cells") > n, F.lit(LONG))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.functions.lookup import in_list
 from tabforge.session import Files, fresh_name
 
 RUN = "run_id"
@@ -53,4 +54,7 @@ class CommittedTables:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
         df = self.spark.read.schema(full).parquet(self.path(name))
-        return df.where(F.col(RUN).isin(runs)).select(*[f.name for f in schema.fields])
+        # One SQL expression for the committed runs: a single call into the
+        # JVM however many runs a long-lived table has, and the optimizer
+        # prunes the partitions of every other run.
+        return df.where(F.expr(in_list(RUN, runs))).select(*[f.name for f in schema.fields])

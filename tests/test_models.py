@@ -147,6 +147,13 @@ def test_saved_model_loads_in_new_process(spark, sf0001, tmp_path):
     assert got == want
 
 
+def test_published_version_is_read_once(spark, sf0001):
+    store = ensure_staff_model(spark, sf0001)
+    first = store.load()
+    assert store.load() is first
+    assert store.load(store.current()) is first
+
+
 def test_stage_types_in_saved_model(spark, sf0001):
     store = ensure_staff_model(spark, sf0001)
     model = PipelineModel.load(store.model_path(store.current()))

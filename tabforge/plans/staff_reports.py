@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions.hashing import keyed_split_col
-from tabforge.functions.lookup import code_lookup
+from tabforge.functions.lookup import in_list, sql_name, sql_string
 from tabforge.operators.features import features_array
 from tabforge.operators.stages import DropColumns, dictionary_encoders
 from tabforge.operators.usability import label_col
@@ -172,23 +172,23 @@ def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _column_counts(df: DataFrame, table: str, columns: list[str], codes: dict[str, dict[str, int]]) -> DataFrame:
-    """``(table_name, column_name, n_rows, n_null, n_outside)`` in one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    """``(table_name, column_name, n_rows, n_null, n_outside)`` in one aggregation.
+
+    The aggregate is written as SQL, one call into the JVM for every column.
+    """
+    aggs = ["count(1) AS n_rows"]
     for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
+        col = sql_name(c)
+        aggs.append(f"count_if({col} IS NULL) AS null_{i}")
         if c in codes:
-            outside = F.col(c).isNotNull() & code_lookup(F.col(c), codes[c]).isNull()
-            aggs.append(F.count_if(outside).alias(f"out_{i}"))
+            aggs.append(f"count_if({col} IS NOT NULL AND NOT {in_list(col, codes[c])}) AS out_{i}")
         else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"out_{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"null_{i}").alias("n_null"), F.col(f"out_{i}").alias("n_outside"))
-            for i, c in enumerate(columns)
-        ]
+            aggs.append(f"CAST(0 AS BIGINT) AS out_{i}")
+    wide = df.selectExpr(*aggs)
+    rows = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'n_null', null_{i}, 'n_outside', out_{i})" for i, c in enumerate(columns)
     )
-    return wide.select(F.lit(table).alias("table_name"), "n_rows", F.inline(rows)).select(
+    return wide.selectExpr(f"{sql_string(table)} AS table_name", "n_rows", f"inline(array({rows}))").select(
         "table_name", "column_name", "n_rows", "n_null", "n_outside"
     )
 

@@ -56,7 +56,12 @@ def parse_lines(lines: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
         .when(F.col("n_cells") > n, F.lit(LONG))
         .when(F.col("bad_column").isNotNull(), F.lit(BAD_VALUE))
     )
-    return parsed.withColumn("reason", F.when(F.col("kind") == "data", reason))
+    out = parsed.withColumn("reason", F.when(F.col("kind") == "data", reason))
+    # The parsed lines come out of a generator, so a filter on any derived
+    # column (the quarantine reason, say) stays above it.  Pushed into the
+    # projections instead, it would be rewritten into copies of the cell
+    # splitting and typing, evaluated again for every reference.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def typed_rows(parsed: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:

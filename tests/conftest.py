@@ -58,6 +58,11 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return data_dir("sf0.1")
+
+
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

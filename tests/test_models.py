@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.persistence import ModelStore
 from tabforge.plans.category_mean import category_mean_forest, score_category_mean_model
+from tabforge.plans.exports import csv_line_quarantine, read_attrition_csv, train_attrition_model
 from tabforge.plans.models import ensure_staff_model, train_on_staff_table
 from tabforge.plans.order_risk import order_risk_entry
 from tabforge.plans.scoring import (
@@ -61,6 +62,15 @@ def test_holdout_quality_band(spark, sf001):
     assert 0.85 * r.baseline_rmse <= r.rmse <= 0.97 * r.baseline_rmse
 
 
+def test_training_from_exports(spark, sf01):
+    r = train_attrition_model(spark, sf01).collect()[0]
+    assert r.n_lines == read_attrition_csv(spark, sf01).count()
+    assert r.n_quarantined == csv_line_quarantine(spark, sf01).count()
+    assert 0 < r.n_train + r.n_valid <= r.n_lines - r.n_quarantined
+    assert r.n_valid >= 500
+    assert 0.85 * r.baseline_rmse <= r.rmse <= 0.97 * r.baseline_rmse
+
+
 def test_training_run_counts_add_up(spark, sf0001):
     r = train_on_staff_table(spark, sf0001).collect()[0]
     assert r.n_records == r.n_quarantined + r.n_train + r.n_valid

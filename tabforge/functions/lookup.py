@@ -9,9 +9,31 @@ from pyspark.sql import functions as F
 _INT_TEXT = r"^-?[0-9]+\z"
 
 
+_SPECIAL = {"'": "chr(39)", "\\": "chr(92)"}
+
+
 def sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a Spark SQL string expression that any parser setting reads alike.
+
+    A quote or a backslash is spelled ``chr(39)`` or ``chr(92)`` inside a
+    ``concat`` rather than escaped, since escapes depend on
+    ``spark.sql.parser.escapedStringLiterals``; the optimizer folds the
+    ``concat`` back into one literal.
+    """
+    if not any(ch in value for ch in _SPECIAL):
+        return f"'{value}'"
+    parts, run = [], ""
+    for ch in value:
+        if ch in _SPECIAL:
+            if run:
+                parts.append(f"'{run}'")
+                run = ""
+            parts.append(_SPECIAL[ch])
+        else:
+            run += ch
+    if run:
+        parts.append(f"'{run}'")
+    return f"concat({', '.join(parts)})"
 
 
 def sql_name(name: str) -> str:

@@ -28,7 +28,16 @@ def test_lookup_is_exact(spark):
 AWKWARD = ["it's", "back\\slash", "naïve, “quoted”", "line\nbreak", "a`b", "50%_x", ""]
 
 
-def test_lookup_and_blocking_keep_awkward_values_exact(spark):
+@pytest.mark.parametrize("escaped_literals", ["false", "true"])
+def test_lookup_and_blocking_keep_awkward_values_exact(spark, escaped_literals):
+    spark.conf.set("spark.sql.parser.escapedStringLiterals", escaped_literals)
+    try:
+        _check_awkward_values(spark)
+    finally:
+        spark.conf.unset("spark.sql.parser.escapedStringLiterals")
+
+
+def _check_awkward_values(spark):
     codes = {k: i for i, k in enumerate(AWKWARD)}
     df = spark.createDataFrame([(k,) for k in AWKWARD + ["IT'S", None]], "v string")
     assert [r[0] for r in df.select(code_lookup("v", codes)).collect()] == [*range(len(AWKWARD)), None, None]

@@ -120,11 +120,14 @@ class Preparation:
         block = self.full_block()
         reason = F.when(F.col("label").isNull(), F.lit(UNLABELLED)).otherwise(block.getField("reason"))
         column = F.when(F.col("label").isNull(), F.lit(self.spec.target)).otherwise(block.getField("column"))
-        return self.labelled.select(
+        out = self.labelled.select(
             "*",
             reason.alias("reason"),
             column.alias("blocking_column"),
         ).withColumn("status", F.when(F.col("reason").isNull(), F.col("split")).otherwise(F.lit("quarantined")))
+        # Records come out of a generator, so filters on the outcome stay
+        # above it rather than being rewritten into copies of the row check.
+        return out.select(F.inline(F.array(F.struct(*out.columns))))
 
     def quarantine(self) -> DataFrame:
         """``(key, split, reason, blocking_column)`` of records left out."""

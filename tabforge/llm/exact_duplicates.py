@@ -25,8 +25,11 @@ DIGEST_BYTES = 32
 #: Digests of repeated texts, at some 50 bytes each, that are sent to every
 #: executor at once; more are joined by a shuffle.
 BROADCAST_DIGESTS = 200_000
-STATE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk; its many small stores do not reserve space for their logs.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SIGNED = "id long, place string, digest binary, sha256 string"
 
 
@@ -74,14 +77,16 @@ def remember_texts(signed: DataFrame, target: str, checkpoint: str) -> Streaming
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{target}/batch={batch}")
 
-    before = spark.conf.get(STATE, None)
-    spark.conf.set(STATE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         return (
             seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(STATE, before) if before else spark.conf.unset(STATE)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,8 +10,10 @@ read back from its node, last token first.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -106,9 +108,15 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.apart.clear()
-        new = sorted({word for word in words if word not in self.known})
-        for start in range(0, len(new), TRIE_WORDS):
-            self._walk(new[start : start + TRIE_WORDS])
+        new = sorted(set(words).difference(self.known))
+        collects = gc.isenabled()
+        gc.disable()  # tries have no cycles, and looking for some takes longer than the walk
+        try:
+            for start in range(0, len(new), TRIE_WORDS):
+                self._walk(new[start : start + TRIE_WORDS])
+        finally:
+            if collects:
+                gc.enable()
 
     def _walk(self, words: list[str]) -> None:
         trie: dict = {}
@@ -131,9 +139,10 @@ class WordEncoder:
                     waiting.append((depth + 1, step, child))
 
     def _last_token(self, path: bytearray, last: list[int]) -> int:
-        depth, ids, apart = len(path), self.vocabulary.ids, self.apart
-        for start in range(max(0, depth - self.vocabulary.longest), depth):
-            token = ids.get(bytes(path[start:]))
+        depth, ids, apart, whole = len(path), self.vocabulary.ids, self.apart, bytes(path[-self.vocabulary.longest :])
+        before = depth - len(whole)
+        for start in range(before, depth):
+            token = ids.get(whole[start - before :])
             if token is None:
                 continue
             if not start:
@@ -147,11 +156,12 @@ class WordEncoder:
         raise ValueError("the vocabulary lacks some bytes")
 
     def _read_back(self, last: list[int]) -> bytes:
-        found, depth, size = [], len(last) - 1, self.vocabulary.bytes
+        found, depth, size = array("i"), len(last) - 1, self.vocabulary.bytes
         while depth:
             found.append(last[depth])
             depth -= len(size[last[depth]])
-        return np.array(found[::-1], np.int32).tobytes()
+        found.reverse()
+        return found.tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as 32-bit integers in bytes."""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.lookup import sql_string
 
-_CELL = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"\z'
+# Possessive, so that a long cell neither nests calls nor backtracks.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"\z'
 
 
 def strip_one_cr(line: Column | str) -> Column:

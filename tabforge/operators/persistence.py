@@ -35,6 +35,10 @@ class ModelStore:
     def model_path(self, version: str) -> str:
         return f"{self.root}/{version}/model"
 
+    def quarantine_path(self, version: str) -> str:
+        """Where the records that a version was not trained on are listed, with reasons."""
+        return f"{self.root}/{version}/quarantine"
+
     def publish(self, model: PipelineModel, info: dict | None = None) -> str:
         """Save ``model`` as a new version and make it current; returns the version."""
         version = fresh_name("v")
@@ -80,7 +84,14 @@ class ModelStore:
 
 
 def forest_stage_path(spark: SparkSession, pipeline_path: str) -> str:
-    """Folder of the forest stage inside a saved pipeline model."""
+    """Folder of the forest stage inside a saved pipeline model, nested ones included."""
+    found = _forest_stage(spark, pipeline_path)
+    if found is None:
+        raise FileNotFoundError(f"no forest stage in {pipeline_path}")
+    return found
+
+
+def _forest_stage(spark: SparkSession, pipeline_path: str) -> str | None:
     files = Files(spark, pipeline_path)
     meta_dir = f"{pipeline_path}/metadata"
     parts = [p for p in files.children(meta_dir) if p.startswith("part-")]
@@ -88,9 +99,12 @@ def forest_stage_path(spark: SparkSession, pipeline_path: str) -> str:
     uids = meta["paramMap"]["stageUids"]
     digits = len(str(len(uids)))
     for i, uid in enumerate(uids):
+        path = f"{pipeline_path}/stages/{str(i).zfill(digits)}_{uid}"
         if uid.startswith("RandomForestRegress"):
-            return f"{pipeline_path}/stages/{str(i).zfill(digits)}_{uid}"
-    raise FileNotFoundError(f"no forest stage in {pipeline_path}")
+            return path
+        if uid.startswith("Pipeline") and (found := _forest_stage(spark, path)):
+            return found
+    return None
 
 
 def find_stages(model: PipelineModel, kind: type) -> list:

@@ -2,14 +2,16 @@
 and train straight from the exports.
 
 Ingest lands clean typed rows partitioned by export month, bad lines in a
-quarantine table and the names of ingested files in a file log, all as one
-committed run (see :mod:`tabforge.sources.committed`).  Files already in
+quarantine table and the number of each ingested line in a log, all as one
+committed run (see :mod:`tabforge.sources.committed`).  Lines already in
 the log are skipped with an anti-join, so a rerun, or a restart after a
 stop at any point, adds nothing twice and loses nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tabforge.session import fresh_name, work_dir
 from tabforge.sources.committed import CommittedTables
 from tabforge.sources.csv_exports import (
     clean_rows,
+    export_month,
     header_check,
     parse_lines,
     quarantine_rows,
@@ -35,7 +38,7 @@ from tabforge.operators.persistence import ModelStore
 
 TYPED = "typed"
 QUARANTINE = "quarantine"
-FILE_LOG = "ingested_files"
+LINE_LOG = "ingested_lines"
 KEY = "line_key"
 
 
@@ -57,7 +60,9 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("bad_column", T.StringType()),
     ]
 )
-FILE_LOG_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LINE_LOG_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("log_month", T.StringType())]
+)
 
 
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -92,19 +97,22 @@ def staff_csv_round_trip(spark: SparkSession, root: str, spec: TableSpec = ATTRI
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, spec: TableSpec = ATTRITION) -> str:
-    """Ingest the export files in ``lines`` that ``target`` has not ingested yet.
+    """Ingest the lines of export files that ``target`` has not ingested yet.
 
-    ``lines`` must hold every line of each export file it mentions.
+    A file's lines may come in any number of calls, and again: each line is
+    logged by file and number, and only the log of the months at hand is read.
     Returns the committed run's id.
     """
     tables = CommittedTables(spark, target)
-    done = tables.read(FILE_LOG, FILE_LOG_SCHEMA)
-    todo = lines.join(done, "file_name", "left_anti")
+    lines = lines.withColumn("log_month", F.coalesce(export_month(), F.lit("")))
+    months = [row.log_month for row in lines.select("log_month").distinct().collect()]
+    done = tables.read(LINE_LOG, LINE_LOG_SCHEMA).where(F.col("log_month").isin(months))
+    todo = lines.dropDuplicates(["file_name", "line_no"]).join(done.drop("log_month"), ["file_name", "line_no"], "left_anti")
     parsed = parse_lines(todo, spec).persist(StorageLevel.MEMORY_AND_DISK)
     run = tables.new_run("ingest")
     tables.append(TYPED, clean_rows(parsed, spec), run, ("export_month",))
     tables.append(QUARANTINE, quarantine_rows(parsed), run)
-    tables.append(FILE_LOG, todo.select("file_name").distinct(), run)
+    tables.append(LINE_LOG, todo.select("file_name", "line_no", "log_month"), run, ("log_month",))
     tables.commit(run)
     parsed.unpersist()
     return run
@@ -119,34 +127,39 @@ def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 
 def ingested_files(spark: SparkSession, target: str) -> DataFrame:
-    return CommittedTables(spark, target).read(FILE_LOG, FILE_LOG_SCHEMA)
+    return CommittedTables(spark, target).read(LINE_LOG, LINE_LOG_SCHEMA).select("file_name").distinct()
+
+
+def exports_target(spark: SparkSession, root: str) -> str:
+    """The folder that the exports under ``root`` are landed in, the same in every run."""
+    return work_dir(spark, "ingest", f"exports-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}")
+
+
+def exports_store(spark: SparkSession, root: str) -> ModelStore:
+    """The models trained on the exports under ``root``, one version for each training run."""
+    return ModelStore(spark, exports_target(spark, root) + "/models")
 
 
 def ingest_attrition_exports(spark: SparkSession, root: str) -> DataFrame:
     """Land every export file once as a typed table partitioned by month; returns the typed rows."""
-    target = work_dir(spark, "ingest", fresh_name("exports"))
+    target = exports_target(spark, root)
     ingest_lines(spark, export_lines(spark, root), target)
     return ingested_rows(spark, target)
 
 
 def train_attrition_model(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
     """Whole training run from raw exports: ingest, label, split by line key, fit, evaluate, publish."""
-    target = work_dir(spark, "ingest", fresh_name("exports"))
+    target = exports_target(spark, root)
     ingest_lines(spark, export_lines(spark, root), target)
     rows = ingested_rows(spark, target, spec)
     records = rows.select(F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias(KEY), *spec.names)
     codes = load_codes(read_table(spark, root, "code_maps"), spec)
     prep = Preparation(records, codes, spec, key=KEY)
-    store = ModelStore(spark, work_dir(spark, "models", fresh_name("exports-forest")))
-    fitted, m = train_and_publish(prep, store)
+    fitted, m = train_and_publish(prep, exports_store(spark, root))
     fitted.release()
-    parsed = parse_lines(export_lines(spark, root), spec)
-    lines = parsed.agg(
-        F.count_if(F.col("kind") == "data").alias("n_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"),
-    ).first()
+    bad = ingested_quarantine(spark, target).count()
     return spark.createDataFrame(
-        [(int(lines["n_lines"]), int(lines["n_quarantined"]), m["n_train"], m["n_valid"], m["rmse"], m["baseline_rmse"])],
+        [(m["n_records"] + bad, bad, m["n_train"], m["n_valid"], m["rmse"], m["baseline_rmse"])],
         "n_lines bigint, n_quarantined bigint, n_train bigint, n_valid bigint, rmse double, baseline_rmse double",
     )
 

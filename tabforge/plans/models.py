@@ -63,6 +63,7 @@ def train_and_publish(prep: Preparation, store: ModelStore, seed: int = 42) -> t
         "baseline_rmse": float(m["baseline_rmse"]),
     }
     metrics["version"] = store.publish(fitted.model, metrics)
+    prep.quarantine().write.parquet(store.quarantine_path(metrics["version"]))
     return fitted, metrics
 
 

@@ -187,6 +187,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     fitted = fit_model(prep)
     path = work_dir(spark, "models", fresh_name("roundtrip"))
     fitted.model.write().save(path)
+    fitted.release()
     other = spark.newSession()
     reloaded = PipelineModel.read().session(other).load(path)
     rows = rows_to_score(spark, root)

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tabforge.operators.forest import SEED, describe_trees, forest
 from tabforge.plans.preparation import Preparation
 
+#: Narrow training rows in a partition, whatever the session's shuffle settings.
+ROWS_PER_PARTITION = 25_000
+
 
 @dataclass
 class FittedModel:
@@ -66,7 +69,9 @@ def fit_model(
 ) -> FittedModel:
     """Fit the forest on the prepared training records of ``prep``."""
     prepared = prep.prepared().persist(StorageLevel.MEMORY_AND_DISK)
-    train = prepared.where(F.col("split") == "train").sortWithinPartitions(prep.key)
+    # Bootstrap samples are drawn by partition and place, so both follow from the rows alone.
+    train = prepared.where(F.col("split") == "train")
+    train = train.repartition(1 + train.count() // ROWS_PER_PARTITION, prep.key).sortWithinPartitions(prep.key)
     estimator = forest(max_bins=prep.max_bins, seed=seed, num_trees=num_trees, max_depth=max_depth)
     fitted = estimator.fit(train)
     model = PipelineModel([*prep.stages, fitted])

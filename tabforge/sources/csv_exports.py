@@ -13,7 +13,7 @@ bits.  Typed rows keep every data line; an unparsable INT cell is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.csvtext import csv_cells, strip_one_cr, unquote_cell_sql
@@ -74,11 +74,15 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "n_cells", "bad_column")
 
 
+def export_month() -> Column:
+    """The month in an export file's name."""
+    return F.regexp_extract(F.col("file_name"), r"hr_attrition_([0-9]{6})", 1)
+
+
 def clean_rows(parsed: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
     """Typed rows of clean data lines, with ``export_month`` from the file name."""
-    month = F.regexp_extract(F.col("file_name"), r"hr_attrition_([0-9]{6})", 1)
     return parsed.where((F.col("kind") == "data") & F.col("reason").isNull()).select(
-        "file_name", "line_no", month.alias("export_month"), *spec.names
+        "file_name", "line_no", export_month().alias("export_month"), *spec.names
     )
 
 
@@ -92,13 +96,18 @@ def header_check(lines: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
     )
 
 
+#: A null is an empty cell and an empty string is ``""``; quotes are doubled, and
+#: cells may hold line breaks.
+CSV_FORMAT = {"multiLine": True, "escape": '"', "nullValue": "", "maxCharsPerColumn": -1}
+
+
 def read_csv_files(spark: SparkSession, path: str, spec: TableSpec = ATTRITION) -> DataFrame:
     """Headered CSV files read with Spark's reader under the declared schema.
 
     The header line is skipped and its names are not used; a bad cell is
     null, a short row is padded with nulls and extra cells are dropped.
     """
-    return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True)
+    return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True, emptyValue="", **CSV_FORMAT)
 
 
 def write_csv_files(df: DataFrame, path: str, spec: TableSpec = ATTRITION) -> None:
@@ -113,6 +122,7 @@ def write_csv_files(df: DataFrame, path: str, spec: TableSpec = ATTRITION) -> No
         .write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_FORMAT)
         .mode("errorifexists")
         .csv(path)
     )

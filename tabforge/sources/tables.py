@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.functions.lookup import sql_name
 from tabforge.spec import ATTRITION, TableSpec
 
 # The largest dictionary table collected to the driver; code tables are
@@ -36,13 +37,11 @@ def utc_instants(df: DataFrame) -> DataFrame:
     if not ntz:
         return df
 
-    # The cast reads the wall-clock time in the session's zone, fixed when the
-    # plan is analysed; shifting from UTC into that same zone first makes the
-    # instant the UTC one.
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-
+    # The interval since the epoch never passes through local time, which has
+    # hours twice or not at all when clocks change.
     def as_instant(name: str):
-        return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(name)).cast("timestamp").alias(name)
+        since = f"({sql_name(name)} - timestamp_ntz'1970-01-01 00:00:00')"
+        return F.expr(f"timestamp'1970-01-01 00:00:00Z' + {since}").alias(name)
 
     return df.select(*[as_instant(c) if c in ntz else F.col(c) for c in df.columns])
 

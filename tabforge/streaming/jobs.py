@@ -122,9 +122,8 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Ingest export files as they land (see :func:`tabforge.plans.exports.ingest_lines`).
 
-    Each landed Parquet file holds the lines of whole export files: an
-    export file is recorded as ingested with the micro-batch that first
-    carries it, and its lines in later micro-batches are skipped.
+    An export file may land in any number of pieces, over several
+    micro-batches, and again: every line is ingested once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

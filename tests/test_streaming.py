@@ -112,3 +112,15 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
     stream_rows = sorted(ingested_rows(spark, str(tmp_path / "s")).collect())
     batch_rows = sorted(ingested_rows(spark, str(tmp_path / "b")).collect())
     assert stream_rows == batch_rows and len(batch_rows) == 2
+
+
+def test_an_export_in_pieces_over_several_batches_loses_no_line(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / x) for x in ("landing", "s", "ck"))
+    lines = _lines(spark, ["exports/hr_attrition_202401_000001.csv"])
+    good = lines.where("line_no = 2").first().line
+    more = spark.createDataFrame([("exports/hr_attrition_202401_000001.csv", n, good) for n in range(10, 20)], lines.schema)
+    for piece in (lines.unionByName(more.limit(3)), more, more):  # the last two carry lines again
+        piece.repartition(3).write.mode("append").parquet(landing)
+        ingest_stream(spark, landing, lines.schema, target, ckpt).awaitTermination()
+    assert sorted(r.line_no for r in ingested_rows(spark, target).collect()) == [2, *range(10, 20)]
+    assert [r.line_no for r in ingested_quarantine(spark, target).collect()] == [3]

@@ -89,7 +89,8 @@ def staff_csv_round_trip(spark: SparkSession, root: str, spec: TableSpec = ATTRI
     layout, then read back with Spark's CSV reader under the declared schema.
 
     The export is what a CSV-fed training run reads; reading it back gives
-    every record unchanged, nulls, blanks, quotes and commas included.
+    every record unchanged, nulls, blanks, quotes, commas and line breaks
+    included; only an empty string comes back as null.
     """
     path = work_dir(spark, "csv", fresh_name("staff"))
     write_csv_files(staff_records(spark, root, ["record_id", *spec.names]), path, spec)

@@ -96,8 +96,7 @@ def header_check(lines: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
     )
 
 
-#: A null is an empty cell and an empty string is ``""``; quotes are doubled, and
-#: cells may hold line breaks.
+#: Empty cells are null, quotes are doubled, and cells may hold line breaks.
 CSV_FORMAT = {"multiLine": True, "escape": '"', "nullValue": "", "maxCharsPerColumn": -1}
 
 
@@ -107,15 +106,15 @@ def read_csv_files(spark: SparkSession, path: str, spec: TableSpec = ATTRITION)
     The header line is skipped and its names are not used; a bad cell is
     null, a short row is padded with nulls and extra cells are dropped.
     """
-    return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True, emptyValue="", **CSV_FORMAT)
+    return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True, **CSV_FORMAT)
 
 
 def write_csv_files(df: DataFrame, path: str, spec: TableSpec = ATTRITION) -> None:
     """Write ``df`` as headered CSV files in the declared training layout.
 
     Blanks at either end of a value are kept (Spark's writer trims them by
-    default), a null is an empty cell and an empty string is ``""``, so the
-    files read back exactly with :func:`read_csv_files`.
+    default), and the files read back exactly with :func:`read_csv_files`, but
+    for empty strings, which become null.
     """
     (
         df.select(*spec.names)

@@ -37,11 +37,12 @@ def utc_instants(df: DataFrame) -> DataFrame:
     if not ntz:
         return df
 
-    # The interval since the epoch never passes through local time, which has
-    # hours twice or not at all when clocks change.
+    # Adding up days and parts of a day never passes through local time, which
+    # has hours twice or not at all when clocks change.
     def as_instant(name: str):
-        since = f"({sql_name(name)} - timestamp_ntz'1970-01-01 00:00:00')"
-        return F.expr(f"timestamp'1970-01-01 00:00:00Z' + {since}").alias(name)
+        c = sql_name(name)
+        minutes = f"(unix_date(CAST({c} AS DATE)) * 1440L + hour({c}) * 60 + minute({c}))"
+        return F.expr(f"timestamp_micros({minutes} * 60000000L + CAST(extract(SECOND FROM {c}) * 1000000 AS BIGINT))").alias(name)
 
     return df.select(*[as_instant(c) if c in ntz else F.col(c) for c in df.columns])
 

@@ -83,8 +83,3 @@ def strict_int(col: Column | str) -> Column:
 def strict_int_sql(text_sql: str) -> str:
     """SQL form of :func:`strict_int` over the SQL expression ``text_sql``."""
     return f"CASE WHEN {text_sql} RLIKE {sql_string(_INT_TEXT)} THEN try_cast({text_sql} AS INT) END"
-
-
-def is_int_text(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull()

@@ -128,7 +128,3 @@ def slot_values(alias: str = "") -> list[str]:
         else:
             out.append(f"{p}{c}::DOUBLE")
     return out
-
-
-def is_int_type(kind: str) -> bool:
-    return kind == INT

@@ -140,12 +140,3 @@ class Preparation:
 
     def prepared_arrays(self) -> DataFrame:
         return self.prepared().select(self.key, "split", features_array().alias("features"), "label")
-
-    # -- rows to score -------------------------------------------------
-    def score_block(self) -> Column:
-        return self.full_block()
-
-
-def scoring_block(spec: TableSpec, codes: dict[str, dict[str, int]], labels: dict[str, list[str]]) -> Column:
-    """First blocking column of a row to score (``struct(column, reason)``)."""
-    return blocking(spec, codes, labels)

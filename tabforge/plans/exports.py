@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tabforge.plans import duckdb_sql as _sql
 from tabforge.plans.models import train_and_publish
 from tabforge.plans.preparation import Preparation
+from tabforge.plans.requests import written_answers
 from tabforge.session import fresh_name, work_dir
 from tabforge.sources.committed import CommittedTables
 from tabforge.sources.csv_exports import (
@@ -165,6 +166,13 @@ def train_attrition_model(spark: SparkSession, root: str, spec: TableSpec = ATTR
     )
 
 
+def serve_exports_model(spark: SparkSession, root: str) -> DataFrame:
+    """From raw exports to served answers: trains on the exports, publishes the
+    model, reads it back and answers the logged requests with it."""
+    train_attrition_model(spark, root)
+    return written_answers(spark, root, exports_store(spark, root).load())
+
+
 # -- DuckDB statements of the results above ----------------------------------
 
 

@@ -31,6 +31,18 @@ def staff_preparation(spark: SparkSession, root: str, spec: TableSpec = ATTRITIO
     return Preparation(staff_records(spark, root), read_codes(spark, root, spec), spec)
 
 
+def latest_employee_records(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
+    """The latest labelled record of each employee, whole and unchanged.
+
+    Outdated records of the same person can so be kept out of training.  Records
+    without an employee number or with any label but Yes and No are left out.
+    """
+    records = read_table(spark, root, "staff_attrition").select("record_id", *spec.names, "extracted_at")
+    labelled = records.where(F.col("EmployeeNumber").isNotNull() & F.col(spec.target).isin("Yes", "No"))
+    latest = F.max_by(F.struct(*records.columns), F.struct("extracted_at", "record_id")).alias("latest")
+    return labelled.groupBy("EmployeeNumber").agg(latest).select("latest.*")
+
+
 # -- labels and splits ----------------------------------------------------
 
 
@@ -344,3 +356,8 @@ FROM lab s
   {_sql.scoring_joins('s')}
 WHERE s.label IS NULL OR ({_sql.BLOCK_REASON}) IS NOT NULL"""
 )
+
+LATEST_RECORDS_SQL = f"""SELECT record_id, {", ".join(ATTRITION.names)}, extracted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY EmployeeNumber ORDER BY extracted_at DESC, record_id DESC) AS n
+  FROM staff_attrition WHERE Attrition IN ('Yes', 'No') AND EmployeeNumber IS NOT NULL
+) WHERE n = 1"""

@@ -9,7 +9,7 @@ map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,11 @@ def utc_instants(df: DataFrame) -> DataFrame:
     return df.select(*[as_instant(c) if c in ntz else F.col(c) for c in df.columns])
 
 
+def utc_day(column: str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key.  Only for tables whose rows with equal keys are copies.
 

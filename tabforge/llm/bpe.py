@@ -3,9 +3,9 @@
 The last token of a prefix's encoding follows from the encodings of shorter
 prefixes: it is the one token that ends the prefix and stays apart from the
 last token of what comes before it.  So the distinct words of a batch go into a
-trie, and one depth-first walk finds the last token at every node; words that
-begin alike share the work on what they have in common.  A word's tokens are
-read back from its node, last token first.
+trie, kept as its branches in depth-first order, and one walk finds the last
+token at every node; words that begin alike share the work on what they have in
+common.  A word's tokens are read back from its node, last token first.
 """
 
 from __future__ import annotations
@@ -60,8 +60,7 @@ class Vocabulary:
             raise ValueError("only byte-level BPE files without normalising or trimming are read")
         letters = _byte_letters()
         self.bytes = {n: bytes(letters[c] for c in token) for token, n in model["vocab"].items()}
-        self.ids = {text: n for n, text in self.bytes.items()}
-        self.longest = max(map(len, self.ids))
+        self._number_beginnings()
         self.ranks: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -74,6 +73,23 @@ class Vocabulary:
         ordered = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, ordered)) + ")") if ordered else None
 
+    def _number_beginnings(self) -> None:
+        """Numbers every beginning of a token.  ``steps`` leads from a beginning
+        and a byte to the next one, 0 being the empty one; ``whole`` has the
+        token that a beginning is, or -1, and ``lengths`` its length."""
+        self.steps: dict[int, int] = {}
+        self.whole, self.lengths = array("i", [-1]), array("i", [0])
+        for token, text in self.bytes.items():
+            place = 0
+            for length, byte in enumerate(text, 1):
+                step = place << 8 | byte
+                place = self.steps.get(step, 0)
+                if not place:
+                    place = self.steps[step] = len(self.whole)
+                    self.whole.append(-1)
+                    self.lengths.append(length)
+            self.whole[place] = token
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens.
 
@@ -95,6 +111,21 @@ class Vocabulary:
                 right_grew, right = two[0], two[1]
 
 
+def trie_branches(words: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    """The trie of sorted distinct words, depth first: for each word the depth at
+    which it leaves the path to the word before, and its own branch from there."""
+    sizes = np.array([len(word) for word in words])
+    starts = np.cumsum(sizes) - sizes
+    letters = np.frombuffer(b"".join(words), np.uint8)
+    depths = np.arange(len(letters)) - np.repeat(starts, sizes)
+    before = np.repeat(np.concatenate([[0], starts[:-1]]), sizes) + depths
+    # The first byte that differs, or that the word before does not have.
+    leaves = (depths >= np.repeat(np.concatenate([[0], sizes[:-1]]), sizes)) | (letters != letters[before])
+    places = np.flatnonzero(leaves)
+    shared = depths[places[np.searchsorted(places, starts)]]
+    return ((depth, word[depth:]) for depth, word in zip(shared.tolist(), words))
+
+
 class WordEncoder:
     """Encodes words, remembering those it has seen as 32-bit ids in bytes."""
 
@@ -119,41 +150,35 @@ class WordEncoder:
                 gc.enable()
 
     def _walk(self, words: list[str]) -> None:
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word.encode():
-                node = node.setdefault(byte, {})
-            node[-1] = word
-        path, last = bytearray(), [-1]
-        waiting = [(1, byte, child) for byte, child in trie.items()]
-        while waiting:
-            depth, byte, node = waiting.pop()
-            del path[depth - 1 :], last[depth:]
-            path.append(byte)
-            last.append(self._last_token(path, last))
-            for step, child in node.items():
-                if step == -1:
-                    self.known[child] = self._read_back(last)
+        # Along the path to a node, last[depth] is the last token there, and begun[depth]
+        # the beginnings of tokens that end there, longest first.
+        vocabulary, apart = self.vocabulary, self.apart
+        step_to, whole, lengths = vocabulary.steps.get, vocabulary.whole, vocabulary.lengths
+        last, begun = [-1], [[0]]
+        for word, (depth, branch) in zip(words, trie_branches([word.encode() for word in words])):
+            del last[depth + 1 :], begun[depth + 1 :]
+            open_ = begun[depth]
+            for depth, byte in enumerate(branch, depth + 1):
+                open_ = [place for before in open_ if (place := step_to(before << 8 | byte))]
+                for place in open_:
+                    token = whole[place]
+                    if token < 0:
+                        continue
+                    start = depth - lengths[place]
+                    if not start:
+                        break
+                    pair = last[start], token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = vocabulary.stay_apart(*pair)
+                    if fits:
+                        break
                 else:
-                    waiting.append((depth + 1, step, child))
-
-    def _last_token(self, path: bytearray, last: list[int]) -> int:
-        depth, ids, apart, whole = len(path), self.vocabulary.ids, self.apart, bytes(path[-self.vocabulary.longest :])
-        before = depth - len(whole)
-        for start in range(before, depth):
-            token = ids.get(whole[start - before :])
-            if token is None:
-                continue
-            if not start:
-                return token
-            pair = last[start], token
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self.vocabulary.stay_apart(*pair)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks some bytes")
+                    raise ValueError("the vocabulary lacks some bytes")
+                open_.append(0)
+                last.append(token)
+                begun.append(open_)
+            self.known[word] = self._read_back(last)
 
     def _read_back(self, last: list[int]) -> bytes:
         found, depth, size = array("i"), len(last) - 1, self.vocabulary.bytes
@@ -170,7 +195,7 @@ class WordEncoder:
             pieces = self.vocabulary.specials.split(text) if self.vocabulary.specials else [text]
             # Special tokens stand at odd places.
             cut.append([WORDS.findall(piece) if n % 2 == 0 else piece for n, piece in enumerate(pieces)])
-        self.learn(word for pieces in cut for words in pieces[::2] for word in words)
+        self.learn(set().union(*(words for pieces in cut for words in pieces[::2])))
         known, special = self.known.__getitem__, self.vocabulary.special
         return [
             b"".join(

@@ -15,11 +15,12 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,24 @@ class Vocabulary:
                     self.lengths.append(length)
             self.whole[place] = token
 
+    @cached_property
+    def _table(self) -> pa.Array:
+        return pa.array(map(self.bytes.get, range(max(self.bytes) + 1)), pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of token ids."""
+        tokens = self._table.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("a token id is null or outside the vocabulary")
+        # The tokens lie one after another in memory, as their texts do; only the cuts differ.
+        cuts = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())]).astype(np.int32)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts[ends]), tokens.buffers()[2] or pa.py_buffer(b"")])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.as_py().decode("utf-8", "replace") for text in texts], pa.string())
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens.
 
@@ -249,10 +268,9 @@ def decode(tokens: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col:
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = _encoder(shared.value).vocabulary.bytes.__getitem__
+        vocabulary = _encoder(shared.value).vocabulary
         for batch in _chunks(batches):
-            texts = [b"".join(map(text_of, ids or ())).decode("utf-8", "replace") for ids in batch["token_ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["token_ids"], pa.array(texts, pa.string())], ["id", "token_ids", "text"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["token_ids"], vocabulary.decode(batch["token_ids"])], ["id", "token_ids", "text"])
 
     ids = tokens.select(F.col(id_col).alias("id"), F.col(ids_col).cast("array<int>").alias("token_ids"))
     kind = ids.schema["id"].dataType.simpleString()

@@ -21,6 +21,7 @@ from tabforge.functions.hashing import keyed_split_col
 from tabforge.operators.features import features_array, max_bins_for, preparation_stages
 from tabforge.operators.usability import blocking, label_col
 from tabforge.operators.vocabulary import MAX_CATEGORIES, collect_labels, indexer_from_labels, vocabulary
+from tabforge.sources.tables import distinct_copies
 from tabforge.spec import ATTRITION, TableSpec
 
 UNLABELLED = "unlabelled"
@@ -29,18 +30,20 @@ UNLABELLED = "unlabelled"
 class Preparation:
     """Labels, split, usability, vocabulary and stages of one labelled table.
 
-    ``records`` must hold one row per ``key``.
+    ``table`` must hold one row per ``key``, or, if it is ``repeated``, whole
+    copies of rows besides.
     """
 
     def __init__(
         self,
-        records: DataFrame,
+        table: DataFrame,
         codes: dict[str, dict[str, int]],
         spec: TableSpec = ATTRITION,
         key: str = "record_id",
         seed: int = 42,
         train_fraction: float = 0.8,
         max_categories: int = MAX_CATEGORIES,
+        repeated: bool = False,
     ):
         self.spec = spec
         self.codes = codes
@@ -48,14 +51,19 @@ class Preparation:
         self.seed = seed
         self.train_fraction = train_fraction
         self.max_categories = max_categories
-        self.records = records
+        self.table = table
+        self.repeated = repeated
+        self.records = distinct_copies(table) if repeated else table
         self._persisted: list[DataFrame] = []
 
     # -- record level ---------------------------------------------------
     @cached_property
     def labelled(self) -> DataFrame:
         """Every record with ``label``, ``split`` and ``block`` (null when usable)."""
-        return self.records.select(
+        return self._judged(self.records)
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
             "*",
             label_col(self.spec, self.codes).alias("label"),
             keyed_split_col(F.col(self.key), self.train_fraction, self.seed).alias("split"),
@@ -79,14 +87,20 @@ class Preparation:
     @cached_property
     def training_records(self) -> DataFrame:
         """Usable records of the training split; only these shape the vocabulary."""
-        return self.labelled.where(self.usable() & (F.col("split") == "train"))
+        return self.labelled.where(self._trains())
+
+    def _trains(self) -> Column:
+        return self.usable() & (F.col("split") == "train")
 
     # -- vocabulary -----------------------------------------------------
     @cached_property
     def vocabulary(self) -> DataFrame:
         """``(column_name, category, idx, n_records)`` from training records."""
-        vocab = vocabulary(self.training_records, list(self.spec.indexed))
-        return vocab
+        columns = list(self.spec.indexed)
+        if self._persisted or not self.repeated:
+            return vocabulary(self.training_records, columns)
+        # Copies are judged alike, so only the key and the categories need to be shuffled.
+        return vocabulary(distinct_copies(self._judged(self.table).where(self._trains()).select(self.key, *columns)), columns)
 
     @cached_property
     def labels(self) -> dict[str, list[str]]:

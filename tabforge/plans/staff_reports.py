@@ -28,7 +28,7 @@ from tabforge.spec import ATTRITION, INT, STRING, TableSpec
 
 def staff_preparation(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> Preparation:
     """The preparation of the labelled staff table under ``root``."""
-    return Preparation(staff_records(spark, root), read_codes(spark, root, spec), spec)
+    return Preparation(read_table(spark, root, "staff_attrition"), read_codes(spark, root, spec), spec, repeated=True)
 
 
 def latest_employee_records(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:

@@ -43,6 +43,13 @@ def test_narrow_jobs_read_only_their_columns(spark, sf0001, job, columns):
     assert read == columns
 
 
+def test_vocabulary_shuffles_only_key_and_categories(spark, sf0001):
+    plan = plan_text(staff_reports.category_vocabulary(spark, sf0001))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", plan)
+    columns = {re.sub(r"#.*", "", c).strip() for text in shuffled for c in text.split(",")}
+    assert columns and columns <= {"record_id", "Department", "EducationField", "JobRole", "column_name", "category", "count", "n_records"}
+
+
 def test_scoring_is_projections_only(spark, sf0001):
     model = ensure_staff_model(spark, sf0001).load()
     plan = plan_text(score_rows(model, rows_to_score(spark, sf0001), "row_id", ("batch_id",)))

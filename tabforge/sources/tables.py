@@ -47,7 +47,7 @@ def utc_instants(df: DataFrame) -> DataFrame:
     return df.select(*[as_instant(c) if c in ntz else F.col(c) for c in df.columns])
 
 
-def utc_day(column: str) -> Column:
+def utc_day(column: str | Column) -> Column:
     """The UTC date of an instant, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
 

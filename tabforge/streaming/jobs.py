@@ -25,7 +25,7 @@ from tabforge.sources.tables import distinct_by_key
 from tabforge.spec import ATTRITION
 
 VALIDATION_SCHEMA = "request_id bigint, client_id string, received_at timestamp, status string, n_rows int"
-SCORE_SCHEMA = "row_id bigint, batch_id string, status string, prediction double"
+SCORE_SCHEMA = "row_id bigint, batch_id string, submitted_at timestamp, status string, prediction double"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -67,7 +67,7 @@ def request_answers(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers = answer(distinct_by_key(batch, "request_id"), codes, labels, scorer)
-        merge_keyed(batch.sparkSession, answers, target, "request_id", ANSWER_SCHEMA)
+        merge_keyed(batch.sparkSession, answers, target, "request_id", ANSWER_SCHEMA, "received_at", batch)
 
     return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
 
@@ -87,7 +87,7 @@ def request_validation(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         statuses = answer(distinct_by_key(batch, "request_id"), codes, labels)
-        merge_keyed(batch.sparkSession, statuses, target, "request_id", VALIDATION_SCHEMA)
+        merge_keyed(batch.sparkSession, statuses, target, "request_id", VALIDATION_SCHEMA, "received_at", batch)
 
     return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
 
@@ -105,8 +105,8 @@ def score_stream(
     """Score rows as their submission batches land; scores merged by ``row_id`` into ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_rows(model, batch, "row_id", ("batch_id",))
-        merge_keyed(batch.sparkSession, scored, target, "row_id", SCORE_SCHEMA, table="scores")
+        scored = score_rows(model, batch, "row_id", ("batch_id", "submitted_at"))
+        merge_keyed(batch.sparkSession, scored, target, "row_id", SCORE_SCHEMA, "submitted_at", batch, table="scores")
 
     return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
 

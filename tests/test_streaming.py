@@ -43,13 +43,19 @@ def test_uncommitted_writes_stay_invisible(spark, tmp_path):
 
 def test_merge_keeps_first_answer(spark, tmp_path):
     target = str(tmp_path / "answers")
-    first = answer(_requests(spark, [1, 2]), CODES, LABELS)
-    merge_keyed(spark, first, target, "request_id", VALIDATION_SCHEMA)
-    second = answer(_requests(spark, [2, 3], bad=(2,)), CODES, LABELS)
-    merge_keyed(spark, second, target, "request_id", VALIDATION_SCHEMA)
-    merge_keyed(spark, second, target, "request_id", VALIDATION_SCHEMA)
-    got = {r.request_id: r.status for r in read_keyed(spark, target, VALIDATION_SCHEMA).collect()}
-    assert got == {1: "ok", 2: "ok", 3: "ok"}
+    def merge(requests):
+        merge_keyed(spark, answer(requests, CODES, LABELS), target, "request_id", VALIDATION_SCHEMA, "received_at", requests)
+
+    def sent(ids, bad=()):
+        # Requests of two months and one without a time.
+        time = F.expr("CASE request_id WHEN 1 THEN NULL WHEN 2 THEN timestamp_ntz'2024-02-29 23:59:59' ELSE timestamp_ntz'2024-03-01 00:00:00' END")
+        return _requests(spark, ids, bad).withColumn("received_at", time)
+
+    merge(sent([1, 2]))
+    merge(sent([1, 2, 3], bad=(1, 2)))
+    merge(sent([2, 3], bad=(2,)))
+    got = [(r.request_id, r.status) for r in read_keyed(spark, target, VALIDATION_SCHEMA).collect()]
+    assert sorted(got) == [(1, "ok"), (2, "ok"), (3, "ok")]
 
 
 def _lines(spark, files):

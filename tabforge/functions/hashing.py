@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 TWO_POW_32 = float(2**32)
 
 
+def hash_number(text: Column) -> Column:
+    """The first 8 hex digits of the text's md5, read as an unsigned integer."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
 def unit_hash(key: Column | str, seed: int = 42) -> Column:
     """A uniform value in [0, 1) computed from ``key`` alone."""
     k = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
+    return hash_number(F.concat(F.lit(f"{seed}:"), k.cast("string"))) / F.lit(TWO_POW_32)
 
 
 def keyed_split_col(key: Column | str, train_fraction: float = 0.8, seed: int = 42) -> Column:

@@ -44,10 +44,10 @@ def staff_store(spark: SparkSession, root: str, kind: str = "forest") -> ModelSt
     return ModelStore(spark, work_dir(spark, "models", f"{kind}-{input_digest(spark, root, STAFF_TABLES)}"))
 
 
-def train_and_publish(prep: Preparation, store: ModelStore, seed: int = 42) -> tuple[FittedModel, dict]:
+def train_and_publish(prep: Preparation, store: ModelStore, seed: int = 42, max_depth: int = 5) -> tuple[FittedModel, dict]:
     """Fit, evaluate and publish a new version; returns the model and its metrics."""
     prep.cache_records()
-    fitted = fit_model(prep, seed=seed)
+    fitted = fit_model(prep, seed=seed, max_depth=max_depth)
     counts = prep.outcome.agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(F.col("status") == "quarantined").alias("n_quarantined"),

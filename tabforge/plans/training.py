@@ -61,6 +61,11 @@ class FittedModel:
         self.preparation.release()
 
 
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Partitions and places that follow from the rows alone, as bootstrap samples are drawn by both."""
+    return rows.repartition(1 + rows.count() // ROWS_PER_PARTITION, key).sortWithinPartitions(key)
+
+
 def fit_model(
     prep: Preparation,
     seed: int = SEED,
@@ -69,9 +74,7 @@ def fit_model(
 ) -> FittedModel:
     """Fit the forest on the prepared training records of ``prep``."""
     prepared = prep.prepared().persist(StorageLevel.MEMORY_AND_DISK)
-    # Bootstrap samples are drawn by partition and place, so both follow from the rows alone.
-    train = prepared.where(F.col("split") == "train")
-    train = train.repartition(1 + train.count() // ROWS_PER_PARTITION, prep.key).sortWithinPartitions(prep.key)
+    train = in_fixed_order(prepared.where(F.col("split") == "train"), prep.key)
     estimator = forest(max_bins=prep.max_bins, seed=seed, num_trees=num_trees, max_depth=max_depth)
     fitted = estimator.fit(train)
     model = PipelineModel([*prep.stages, fitted])

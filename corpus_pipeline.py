@@ -30,11 +30,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and all without an id.
+    """Keeps one document of each group of near copies, linked from a similarity
+    of 0.8 on, and all without an id.
 
     Rows that share an id stay if any of them does.
     """
-    dropped = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    dropped = near_duplicates(docs, percent=80).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

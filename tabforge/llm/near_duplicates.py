@@ -10,13 +10,15 @@
    most one link for each of its classes.
 5. The components of these links are the groups of near-duplicates.
 
-With 20 bands of 5 values, a pair at similarity 0.85 shares a band with
-probability 1 - (1 - 0.85**5)**20, all but one in 100,000.
+A pair at similarity s shares one of b bands of 5 values with probability
+1 - (1 - s**5)**b.  The least similarity asked for sets the number of bands, so
+that all but one in 100,000 pairs just at it are found: 20 for 0.85, 30 for 0.8.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,8 @@ from tabforge.llm.components import connected_components
 from tabforge.llm.shingles import MinMaxSignature, shingle_hashes
 from tabforge.session import shared_dir
 
-BANDS, ROWS = 20, 5
+#: Values in a band, and the share of pairs at the least similarity that may have no band in common.
+ROWS, MISSED = 5, 1e-5
 #: Most classes, and most shingles, in a block that is compared with another.
 BLOCK_CLASSES, BLOCK_SHINGLES = 512, 1_000_000
 #: Columns of the membership matrix multiplied at a time.
@@ -41,19 +44,28 @@ def _digest(hashes: np.ndarray) -> bytes:
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    signature = MinMaxSignature(BANDS, ROWS)
-    for batch in batches:
-        counts, digests, keys = [], [], []
-        for text in batch["text"].cast(pa.large_binary()):
-            hashes = shingle_hashes(text.as_py())
-            counts.append(len(hashes))
-            digests.append(_digest(hashes) if len(hashes) else None)
-            keys.append(signature.band_keys(hashes) if len(hashes) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "digest", "keys"],
-        )
+def bands_for(percent: int) -> int:
+    """Bands that miss no more than ``MISSED`` of the pairs at this similarity."""
+    apart = 1 - (min(percent, 99) / 100) ** ROWS
+    return 2 * math.ceil(math.log(MISSED) / math.log(apart) / 2)
+
+
+def _sign(bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signature = MinMaxSignature(bands, ROWS)
+        for batch in batches:
+            counts, digests, keys = [], [], []
+            for text in batch["text"].cast(pa.large_binary()):
+                hashes = shingle_hashes(text.as_py())
+                counts.append(len(hashes))
+                digests.append(_digest(hashes) if len(hashes) else None)
+                keys.append(signature.band_keys(hashes) if len(hashes) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "keys"],
+            )
+
+    return run
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -131,7 +143,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = texts.mapInArrow(_sign, SIGNED).checkpoint()
+    signed = texts.mapInArrow(_sign(bands_for(percent)), SIGNED).checkpoint()
     classes = (
         signed.where("digest is not null and id is not null")
         .groupBy("digest", "n_shingles", "keys")

@@ -1,7 +1,7 @@
 import random
 
 from tabforge.llm.components import connected_components
-from tabforge.llm.near_duplicates import near_duplicates
+from tabforge.llm.near_duplicates import ROWS, bands_for, near_duplicates
 from tabforge.llm.shingles import PIECE, word_hashes
 
 
@@ -68,3 +68,10 @@ def test_components_follow_long_paths(spark):
     path = [(i, i + 1) for i in range(0, 60)] + [(100, 105), (105, 103), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 61)} | {105: 100, 103: 100}
+
+
+def test_bands_follow_the_similarity_asked_for():
+    assert bands_for(85) == 20
+    assert bands_for(100) >= 2
+    for percent in (50, 80, 85, 95):
+        assert (1 - (percent / 100) ** ROWS) ** bands_for(percent) <= 1e-5

@@ -13,3 +13,14 @@ def test_stages_keep_the_columns_and_drop_copies(spark, sf0001, tmp_path):
         if number == 2:
             assert docs.selectExpr("lower(text)").distinct().count() == docs.count()
     assert corpus_pipeline.encode_texts(spark, docs, sf0001).count() == docs.count()
+
+
+def test_near_copies_from_a_similarity_of_four_fifths_are_dropped(spark, sf0001):
+    # Invented texts of 100 words: two replaced words leave a similarity of 86/106, three leave 81/111.
+    words = [f"w{n}" for n in range(100)]
+    two, three = list(words), [f"v{n}" for n in range(100)]
+    other = list(three)
+    two[30] = two[60] = "x"
+    other[20] = other[50] = other[80] = "x"
+    docs = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate([words, two, three, other])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, sf0001).collect()) == [0, 2, 3]

@@ -10,7 +10,7 @@ quoted matches give a calibrated score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,15 @@ QUOTES = re.compile(r"[\"“”„«»]")
 
 
 class Lexicon:
-    """Terms in a trie; a term that ends in ``*`` is a stem, which any ending may follow."""
+    """Terms in a trie; a term that ends in ``*`` is a stem, which any ending may follow.
 
-    def __init__(self, terms: list[str]):
+    ``ordinary`` has beginnings of words that are near a stem but no misspelling of it.
+    """
+
+    def __init__(self, terms: list[str], ordinary: Iterable[str] = ()):
         self.trie: dict = {}
+        self.ordinary = frozenset(ordinary)
+        self.shortened: set[str] = set()
         self.halves: set[tuple[int, bool, str]] = set()
         for term in terms:
             stem = term.rstrip("*")
@@ -52,6 +57,10 @@ class Lexicon:
                 # One edit leaves one half of a term as it is, and its length within one.
                 halves = (True, term[: len(term) // 2]), (False, term[len(term) // 2 :])
                 self.halves |= {(len(term) + more, *half) for half in halves for more in (-1, 0, 1)}
+            else:
+                # A stem and a beginning one edit apart are equal once either or both lose a letter.
+                self.shortened |= {stem, *(stem[:n] + stem[n + 1 :] for n in range(len(stem)))}
+        self.beginnings = sorted({len(stem) for stem in self.shortened})
         self.sizes: dict[int, set[int]] = {}
         for length, _, half in self.halves:
             self.sizes.setdefault(length, set()).add(len(half))
@@ -65,17 +74,24 @@ class Lexicon:
         for word in set(words).difference(self.known):
             self.known[word] = self._search(word)
 
+    def _near_stem(self, word: str) -> bool:
+        shortened = self.shortened
+        return any(word[:n] in shortened or any(word[:i] + word[i + 1 : n + 1] in shortened for i in range(n)) for n in self.beginnings)
+
     def _search(self, word: str) -> int:
         size, halves = len(word), self.halves
         near = size >= FUZZY_FROM and any((size, True, word[:n]) in halves or (size, False, word[-n:]) in halves for n in self.sizes.get(size, ()))
-        edits = EDITS if near else 0
+        edits = EDITS if near or (size >= FUZZY_FROM and self._near_stem(word)) else 0
         best = edits + 1
         # States of the word's automaton: letters read and edits made, each at a node of the trie.
         waiting = [(self.trie, 0, 0)]
         while waiting:
             node, place, used = waiting.pop()
-            if "*" in node and not used:
-                return 1
+            if "*" in node:
+                if not used:
+                    return 1
+                if word[:place] not in self.ordinary:
+                    best = min(best, used)
             if place == size and "" in node:
                 best = min(best, used)
             if place < size and (child := node.get(word[place])) is not None:
@@ -110,6 +126,23 @@ class Lexicon:
         return found[0], found[1], found[2]
 
 
+def ordinary_beginnings(sample: DataFrame, terms: list[str]) -> list[str]:
+    """Beginnings of words one edit from a stem that are at least as frequent in
+    other texts as in toxic ones, and so are words of their own."""
+    stems = [(term[:-1],) for term in terms if term.endswith("*")]
+    if not stems:
+        return []
+    texts = sample.distinct()
+    sizes = dict(texts.groupBy("label").count().collect())
+    lengths = range(min(len(stem) for stem, in stems) - EDITS, max(len(stem) for stem, in stems) + EDITS + 1)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    begun = F.array_distinct(F.flatten(F.array(*(F.transform(words, lambda word, n=n: F.left(word, F.lit(n))) for n in lengths))))
+    counted = texts.select("label", F.explode(begun).alias("begun")).groupBy("begun").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    frequent = counted.where(F.col("other") * sizes.get(1, 0) >= F.col("toxic") * sizes.get(0, 0)).where("other > 0")
+    near = F.levenshtein("begun", "stem", EDITS).between(1, EDITS)
+    return [row.begun for row in frequent.join(F.broadcast(sample.sparkSession.createDataFrame(stems, "stem string")), near, "left_semi").collect()]
+
+
 def learn_terms(sample: DataFrame) -> list[str]:
     """Words and stems far more frequent in toxic texts than in others.
 
@@ -143,9 +176,9 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return kept + [term for term in found if not term.endswith("*") and not any(term.startswith(stem[:-1]) for stem in kept)]
 
 
-def _matches(docs: DataFrame, terms: list[str], carried: str, kind: str) -> DataFrame:
+def _matches(docs: DataFrame, terms: list[str], ordinary: list[str], carried: str, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, ordinary)
         for batch in batches:
             found = [lexicon.counts(text or "") for text in batch["text"].to_pylist()]
             columns = [pa.array([x[n] for x in found], pa.int64()) for n in range(3)]
@@ -155,8 +188,8 @@ def _matches(docs: DataFrame, terms: list[str], carried: str, kind: str) -> Data
 
 
 class ToxicityModel:
-    def __init__(self, terms: list[str], coefficients: np.ndarray):
-        self.terms, self.coefficients = terms, coefficients
+    def __init__(self, terms: list[str], ordinary: list[str], coefficients: np.ndarray):
+        self.terms, self.ordinary, self.coefficients = terms, ordinary, coefficients
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, label: str = "toxic") -> ToxicityModel:
@@ -164,11 +197,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: i
     rows outside the fold ``held_out``.  Without toxic examples all scores are low."""
     sample = labelled_sample(docs, labels, label, SAMPLE, folds, held_out).checkpoint()
     terms = learn_terms(sample)
-    rows = _matches(sample, terms, "label", "int").groupBy("label", "plain", "misspelled", "quoted").count().collect()
+    ordinary = ordinary_beginnings(sample, terms)
+    rows = _matches(sample, terms, ordinary, "label", "int").groupBy("label", "plain", "misspelled", "quoted").count().collect()
     if len({row.label for row in rows}) < 2:
-        return ToxicityModel(terms, np.array([0.0, 0.0, 0.0, -3.0]))
+        return ToxicityModel(terms, ordinary, np.array([0.0, 0.0, 0.0, -3.0]))
     features = np.log1p(np.array([[r.plain, r.misspelled, r.quoted] for r in rows], float))
-    return ToxicityModel(terms, fit_logistic(features, np.array([r.label for r in rows]), np.array([r["count"] for r in rows], float), 1.0))
+    return ToxicityModel(terms, ordinary, fit_logistic(features, np.array([r.label for r in rows]), np.array([r["count"] for r in rows], float), 1.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,7 +213,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Repeated rows and rows without an id return a row each.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = _matches(texts, model.terms, "id", "long")
+    found = _matches(texts, model.terms, model.ordinary, "id", "long")
     *weights, constant = map(float, model.coefficients)
     evidence = F.lit(constant)
     for weight, name in zip(weights, ("plain", "misspelled", "quoted")):

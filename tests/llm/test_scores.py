@@ -28,6 +28,14 @@ def test_the_automaton_finds_what_edit_distances_say():
         assert lexicon.known[w] == want, w
 
 
+def test_misspelled_stems_are_found():
+    # Made-up words.
+    lexicon = Lexicon(["grobn*", "vixwort"], ordinary=["robn"])
+    wanted = {"grobnaken": 1, "gribnaken": 2, "gobnaken": 2, "grrobnaken": 2, "xrobnaken": 2, "robnaken": 0, "gribmaken": 0, "grib": 0}
+    lexicon.learn(list(wanted))
+    assert lexicon.known == wanted
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: bad ones shout, toxic ones hold one of two made-up insults."""

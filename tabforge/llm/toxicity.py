@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.labelled import fit_logistic, labelled_sample
+from tabforge.llm.shingles import MinMaxSignature, shingle_hashes
 
 #: Labelled texts of each kind that a model is fitted on, and terms in a lexicon.
 SAMPLE, TERMS = 5000, 3000
 #: Edits allowed in words from this length on; shorter ones must match exactly.
 EDITS, FUZZY_FROM = 1, 5
-#: Least share of toxic texts that a term occurs in; rarer ones may stem from copies of one text.
-COMMON = 0.02
+#: Toxic texts that a term occurs in at least; near copies count as one.
+LEAST = 3
+#: Bands, and values in each, by which near copies are told.
+COPY_BANDS = 20, 10
 #: Letters of the stems that are tried besides whole words.
 STEMS = (4, 5, 6)
 #: Words on either side of a match that show whether it is quoted.
@@ -143,28 +146,60 @@ def ordinary_beginnings(sample: DataFrame, terms: list[str]) -> list[str]:
     return [row.begun for row in frequent.join(F.broadcast(sample.sparkSession.createDataFrame(stems, "stem string")), near, "left_semi").collect()]
 
 
+def copied_texts(toxic: DataFrame) -> list[tuple[int, int, int]]:
+    """``label``, ``id`` and the first id of its group for each text that is a near copy of another.
+
+    Texts are near copies if they share a band of ten values: nearly all do at a
+    similarity of 0.9, and one pair in fifty at 0.5.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signature = MinMaxSignature(*COPY_BANDS)
+        for batch in batches:
+            hashes = [shingle_hashes(text.as_py()) for text in batch["text"].cast(pa.large_binary())]
+            keys = pa.array([signature.band_keys(x) if len(x) else None for x in hashes], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["id"], keys], ["id", "keys"])
+
+    first: dict[int, int] = {}
+
+    def find(text: int) -> int:
+        while first[text] != text:
+            first[text] = text = first[first[text]]
+        return text
+
+    seen: dict[tuple[int, int], int] = {}
+    for text, keys in sorted(toxic.select("id", "text").mapInArrow(run, "id long, keys array<long>").collect(), key=lambda row: row.id):
+        first[text] = text
+        for band in enumerate(keys or ()):
+            one, two = find(seen.setdefault(band, text)), find(text)
+            first[max(one, two)] = min(one, two)
+    return [(1, text, find(text)) for text in first if find(text) != text]
+
+
 def learn_terms(sample: DataFrame) -> list[str]:
     """Words and stems far more frequent in toxic texts than in others.
 
     Counts texts, not occurrences, and asks for a ratio of odds that even its
-    lower confidence bound keeps, and for a certain share of toxic texts.  A stem stands for its words if it occurs in
-    twice as many toxic texts as any one of them.  Only the lexicon reaches the
+    lower confidence bound keeps.  Toxic texts that are near copies count as one.
+    A stem stands for its words if it occurs in twice as many toxic texts as any
+    one of them.  Only the lexicon and the signatures of toxic texts reach the
     driver.
     """
-    texts = sample.distinct().persist()
-    sizes = dict(texts.groupBy("label").count().collect())
+    rows = sample.distinct().withColumn("id", F.xxhash64("text"))
+    copies = sample.sparkSession.createDataFrame(copied_texts(rows.where("label = 1")), "label int, id long, first long")
+    texts = rows.join(F.broadcast(copies), ["label", "id"], "left").select("label", F.coalesce("first", "id").alias("origin"), "text").persist()
+    sizes = dict(texts.select("label", "origin").distinct().groupBy("label").count().collect())
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0))
 
     def stems(letters: int) -> Column:
         return F.transform(words, lambda word: F.when(F.length(word) > letters, F.concat(F.left(word, F.lit(letters)), F.lit("*"))))
 
     terms = F.explode(F.array_distinct(F.array_compact(F.concat(words, *map(stems, STEMS))))).alias("term")
-    counted = texts.select("label", terms).groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    counted = texts.select("label", "origin", terms).distinct().groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     bound = F.expr(
         f"ln((toxic + .5) / {sizes.get(1, 0) + 1}) - ln((other + .5) / {sizes.get(0, 0) + 1}) - 1.64 * sqrt(1 / (toxic + .5) + 1 / (other + .5))"
     )
-    common = counted.where(F.col("toxic") >= COMMON * sizes.get(1, 0))
-    best = common.withColumn("bound", bound).where("bound > 1.5").orderBy(F.desc("bound"), "term").limit(TERMS).collect()
+    best = counted.where(F.col("toxic") >= LEAST).withColumn("bound", bound).where("bound > 1.5").orderBy(F.desc("bound"), "term").limit(TERMS).collect()
     texts.unpersist()
 
     found = {row.term: row.toxic for row in best}
@@ -202,7 +237,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: i
     if len({row.label for row in rows}) < 2:
         return ToxicityModel(terms, ordinary, np.array([0.0, 0.0, 0.0, -3.0]))
     features = np.log1p(np.array([[r.plain, r.misspelled, r.quoted] for r in rows], float))
-    return ToxicityModel(terms, ordinary, fit_logistic(features, np.array([r.label for r in rows]), np.array([r["count"] for r in rows], float), 1.0))
+    given, weights = np.array([r.label for r in rows]), np.array([r["count"] for r in rows], float)
+    found = fit_logistic(features, given, weights, 1.0)
+    while (found[:-1] < -1e-6).any():  # a match never speaks for a text
+        features[:, found[:-1] < -1e-6] = 0
+        found = fit_logistic(features, given, weights, 1.0)
+    return ToxicityModel(terms, ordinary, found)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

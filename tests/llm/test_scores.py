@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tabforge.llm.quality import fit_quality, good_documents, score_quality
-from tabforge.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
+from tabforge.llm.toxicity import Lexicon, fit_toxicity, learn_terms, score_toxicity
 
 
 def distance(a, b):
@@ -72,3 +72,16 @@ def test_toxicity_of_held_out_and_misspelled_texts(spark, labelled):
     found = {r.doc_id: (r.plain, r.misspelled, r.quoted) for r in score_toxicity(odd, model).collect()}
     assert found == {1: (0, 1, 0), 2: (0, 0, 1), 3: (0, 0, 0)}
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).where("predicted = 1").count() == 0
+
+
+def test_rare_terms_are_learned_but_not_from_copies_of_one_text(spark):
+    # Made-up texts and insults: one insult is in 12 of 1,000 toxic texts, another in 12 near copies of one text.
+    rnd = random.Random(4)
+    prose = lambda: ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+    copied = [*prose(), "vixwort"]
+    rows = [(" ".join(prose()), 0) for _ in range(3000)]
+    rows += [(" ".join([*prose(), "grobnak" if n < 12 else "plumdorf"]), 1) for n in range(988)]
+    rows += [(" ".join([*copied, f"x{n}"]), 1) for n in range(12)]
+    terms = learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert any("grobnak".startswith(term.rstrip("*")) for term in terms)
+    assert not any("vixwort".startswith(term.rstrip("*")) for term in terms)

@@ -2,14 +2,15 @@
 
 Terms that mark toxic texts are learned from labelled ones and kept in a trie.
 Each distinct word of a batch is a Levenshtein automaton that walks the trie and
-gives up where no term can be near enough any more.  Around each match a window
-of words tells a quotation from abuse, and the counts of plain, misspelled and
-quoted matches give a calibrated score.
+gives up where no term can be near enough any more.  Quotation marks, followed
+from the start of each paragraph, tell a quotation from abuse, and the counts of
+plain, misspelled and quoted matches give a calibrated score.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,13 +31,49 @@ LEAST = 3
 COPY_BANDS = 20, 10
 #: Letters of the stems that are tried besides whole words.
 STEMS = (4, 5, 6)
-#: Words on either side of a match that show whether it is quoted.
-WINDOW = 12
 #: Words whose matches a worker remembers.
 REMEMBERED = 1_000_000
 TOXIC_FROM = 0.7
 WORD = re.compile(r"[^\W\d_]+")
-QUOTES = re.compile(r"[\"“”„«»]")
+#: Quotation marks and ends of paragraphs, and the marks that close what each mark opens.
+MARKS = re.compile(r"[\"“”„«»]|\n\s*\n")
+CLOSED_BY = {'"': '"”', "“": '”“"', "”": "”", "„": '“”"', "«": "»", "»": "«»"}
+
+
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where the outermost quotations of a text begin and end.
+
+    A mark without its partner in the paragraph quotes nothing, unless the next
+    paragraph takes the quotation up with the same mark.
+    """
+    found: list[tuple[int, int]] = []
+    waiting: dict[str, list[int]] = {sign: [] for sign in CLOSED_BY}
+
+    def close(start: int, end: int) -> None:
+        for places in waiting.values():
+            while places and places[-1] >= start:
+                places.pop()
+        while found and found[-1][0] > start:
+            found.pop()
+        found.append((start, end))
+
+    for mark in MARKS.finditer(text):
+        sign, start, end = mark.group(), mark.start(), mark.end()
+        if sign not in CLOSED_BY:
+            first = min((places[0] for places in waiting.values() if places), default=None)
+            if first is not None and text[end : end + 1] == text[first]:
+                close(first, start)
+            for places in waiting.values():
+                places.clear()
+            continue
+        before, after = text[start - 1 : start].strip(), text[end : end + 1].strip()
+        opens = before in ("", *"([{-–—") and after != ""
+        partner = None if opens else max((places[-1] for other, places in waiting.items() if places and sign in CLOSED_BY[other]), default=None)
+        if partner is not None:
+            close(partner, end)
+        elif opens or not before or after.isalnum():
+            waiting[sign].append(start)
+    return found
 
 
 class Lexicon:
@@ -111,20 +148,19 @@ class Lexicon:
 
     def counts(self, text: str) -> tuple[int, int, int]:
         """Plain, misspelled and quoted matches in a text."""
-        words = WORD.findall(text.lower())
+        text = text.lower()
+        words = WORD.findall(text)
         self.learn(words)
         kinds = [*map(self.known.__getitem__, words)]
         hits = [n for n, kind in enumerate(kinds) if kind]
         if not hits:
             return 0, 0, 0
         found = [0, 0, 0]
-        places = [m.span() for m in WORD.finditer(text.lower())] if QUOTES.search(text) else None
+        spans = quotations(text)
+        places = [word.start() for word in WORD.finditer(text)] if spans else []
         for n in hits:
-            quoted = False
-            if places:
-                before = text[places[max(0, n - WINDOW)][0] : places[n][0]]
-                after = text[places[n][1] : places[min(len(places) - 1, n + WINDOW)][1]]
-                quoted = len(QUOTES.findall(before)) % 2 == 1 and bool(QUOTES.search(after))
+            before = bisect(spans, (places[n],)) if spans else 0
+            quoted = before > 0 and places[n] < spans[before - 1][1]
             found[2 if quoted else kinds[n] - 1] += 1
         return found[0], found[1], found[2]
 

@@ -36,6 +36,15 @@ def test_misspelled_stems_are_found():
     assert lexicon.known == wanted
 
 
+def test_quotations_are_followed_from_the_start_of_a_paragraph():
+    # Made-up sentences around a made-up insult.
+    lexicon, long = Lexicon(["grobnak"]), "word " * 40
+    plain = ['"Hello there" he said, you grobnak, and "bye"', 'a 5" pipe, you grobnak, and "bye"', '"never closed\n\nyou grobnak" he', "„Ja“, du grobnak, „nein“"]
+    quoted = [f'"{long}grobnak {long}" he said', "« un grobnak » dit-il", "»ein grobnak« sagt", "„ein grobnak“", '" a grobnak "', f'“{long}grobnak\n\n“and more”', '“he said "no" to a grobnak”']
+    assert [lexicon.counts(text) for text in plain] == [(1, 0, 0)] * len(plain)
+    assert [lexicon.counts(text) for text in quoted] == [(0, 0, 1)] * len(quoted)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: bad ones shout, toxic ones hold one of two made-up insults."""

@@ -102,7 +102,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
-def good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+def good_documents(docs: DataFrame, model: QualityModel, least: float = GOOD_FROM, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that score ``least`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tabforge.llm.quality import fit_quality, good_documents, score_quality
+from tabforge.llm.quality import QualityModel, fit_quality, good_documents, score_quality
 from tabforge.llm.toxicity import Lexicon, fit_toxicity, learn_terms, score_toxicity
 
 
@@ -72,6 +72,12 @@ def test_quality_of_held_out_texts(labelled):
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).where("score = 0.5").count() == docs.count()
 
 
+def test_only_documents_predicted_good_are_kept(labelled):
+    docs, _ = labelled
+    unsure = QualityModel(b"\n", b"\n", (0.0, 0.4))  # every text scores 0.6
+    assert score_quality(docs, unsure).where("predicted = 1").count() == good_documents(docs, unsure).count() == 0
+
+
 def test_toxicity_of_held_out_and_misspelled_texts(spark, labelled):
     docs, labels = labelled
     model = fit_toxicity(docs, labels)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm.bpe import encode, read_vocabulary
+from tabforge.llm.bpe import decode, encode, read_vocabulary
 from tabforge.llm.exact_duplicates import exact_duplicates, placed
 from tabforge.llm.mixing import laid_out, mix_sources
 from tabforge.llm.near_duplicates import near_duplicates
@@ -19,7 +19,7 @@ from tabforge.session import fresh_name, work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely bad than good."""
+    """Keeps the documents that the classifier predicts to be good."""
     return good_documents(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
@@ -46,8 +46,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode(docs, read_vocabulary()).withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of each document, and the SHA-256 digest of the text that they decode to."""
+    vocabulary = read_vocabulary()
+    tokens = decode(encode(docs, vocabulary), vocabulary)
+    return tokens.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

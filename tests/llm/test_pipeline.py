@@ -24,3 +24,9 @@ def test_near_copies_from_a_similarity_of_four_fifths_are_dropped(spark, sf0001)
     other[20] = other[50] = other[80] = "x"
     docs = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate([words, two, three, other])], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, sf0001).collect()) == [0, 2, 3]
+
+
+def test_encoded_texts_are_decoded_again(spark, sf0001):
+    docs = spark.createDataFrame([(1, "Größe  und\n«été» 🙂"), (2, "")], "doc_id long, text string")
+    wanted = {r.doc_id: r.digest for r in docs.selectExpr("doc_id", "sha2(text, 256) digest").collect()}
+    assert {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode_texts(spark, docs, sf0001).collect()} == wanted

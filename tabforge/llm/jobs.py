@@ -13,6 +13,7 @@ from tabforge.llm.mixing import mix_sources
 from tabforge.llm.near_duplicates import near_duplicates
 from tabforge.llm.near_vectors import near_vectors
 from tabforge.llm.personal_data import find_personal_data
+from tabforge.llm.phrase_index import PhraseIndex, copied_passages
 from tabforge.llm.quality import fit_quality, score_quality
 from tabforge.llm.toxicity import fit_toxicity, score_toxicity
 from tabforge.llm.url_filter import judge_urls
@@ -97,3 +98,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = fit_quality(docs, _table(spark, folder, "labels"), folds=4, held_out=2)
     return score_quality(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is copied from texts of the benchmark."""
+    found = copied_passages(PhraseIndex(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")))
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"),
+    )

@@ -15,7 +15,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before merging bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words that go into one trie, and encoded words a worker remembers.
-TRIE_WORDS, REMEMBERED = 20_000, 1_000_000
+#: Words that go into one trie.
+TRIE_WORDS = 20_000
+#: Bytes of encoded words that a task remembers, and what an entry takes besides its text and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 64_000_000, 200
 #: Texts encoded or decoded at a time.
 ROWS = 500
 NEVER = 1 << 60
@@ -152,12 +154,14 @@ class WordEncoder:
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[int, int], bool] = {}
+        self.text_bytes = 0
 
     def learn(self, words: Iterable[str]) -> None:
         """Encodes the words that are not known yet."""
-        if len(self.known) > REMEMBERED:
+        if self.text_bytes + ENTRY_BYTES * (len(self.known) + len(self.apart)) > REMEMBERED_BYTES:
             self.known.clear()
             self.apart.clear()
+            self.text_bytes = 0
         new = sorted(set(words).difference(self.known))
         collects = gc.isenabled()
         gc.disable()  # tries have no cycles, and looking for some takes longer than the walk
@@ -197,7 +201,8 @@ class WordEncoder:
                 open_.append(0)
                 last.append(token)
                 begun.append(open_)
-            self.known[word] = self._read_back(last)
+            self.known[word] = found = self._read_back(last)
+            self.text_bytes += len(word) + len(found)
 
     def _read_back(self, last: list[int]) -> bytes:
         found, depth, size = array("i"), len(last) - 1, self.vocabulary.bytes
@@ -225,11 +230,6 @@ class WordEncoder:
         ]
 
 
-@lru_cache(maxsize=2)
-def _encoder(source: str) -> WordEncoder:
-    return WordEncoder(Vocabulary(source))
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
@@ -247,7 +247,8 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        # Workers outlive their tasks, so neither the vocabulary nor the words outlive this one.
+        encoder = WordEncoder(Vocabulary(shared.value))
         for batch in _chunks(batches):
             found = encoder.encode([text or "" for text in batch["text"].to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
@@ -268,7 +269,7 @@ def decode(tokens: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col:
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _encoder(shared.value).vocabulary
+        vocabulary = Vocabulary(shared.value)
         for batch in _chunks(batches):
             yield pa.RecordBatch.from_arrays([batch["id"], batch["token_ids"], vocabulary.decode(batch["token_ids"])], ["id", "token_ids", "text"])
 

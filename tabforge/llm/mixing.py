@@ -205,8 +205,11 @@ def mix_sources(
 def laid_out(mix: DataFrame, seed: int = 23) -> DataFrame:
     """The mix as it is read: one row per copy, shuffled inside its ``shard``.
 
-    Shards are ranges of the output, so a large one spreads over several files.
+    The order follows from whole rows and the number of the copy, so it is the same
+    in every run; only copies of repeated rows stand together.  Shards are ranges of
+    the output, so a large one spreads over several files.
     """
     copies = mix.select("*", F.posexplode("shards").alias("copy", "shard")).drop("shards")
-    shuffled = copies.withColumn("order", F.xxhash64(*(c for c, kind in copies.dtypes if kind in ("bigint", "string", "int")), F.lit(seed)))
+    hashed = [c for c, kind in copies.dtypes if "map<" not in kind and "variant" not in kind]
+    shuffled = copies.withColumn("order", F.xxhash64(*(F.col(f"`{c}`") for c in hashed), F.lit(seed)))
     return shuffled.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order")

@@ -65,3 +65,16 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(table.repartition(3)).collect()))
     assert laid_out(mix).count() == sum(len(r.shards) for r in rows)
     assert mix_sources(table.limit(0)).count() == 0
+
+
+def test_documents_of_one_size_do_not_stand_together(spark):
+    docs = spark.createDataFrame([(n, "w " * (1 + n % 7), "a") for n in range(3000)], "doc_id long, text string, source string")
+    rows = docs.select("*", F.struct("*").alias("document"))
+
+    def read(table):
+        return [(r.shard, r.size, r.document.doc_id) for r in laid_out(mix_sources(table, keep=("document",), shards=2)).collect()]
+
+    order = read(rows)
+    together = sum(a[1] == b[1] for a, b in zip(order, order[1:])) / len(order)
+    assert together < 0.25  # a seventh by chance
+    assert order == read(rows.repartition(5))

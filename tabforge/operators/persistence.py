@@ -2,9 +2,11 @@
 
 A model store is a folder of versions.  Publishing writes the whole fitted
 pipeline (custom stages included, as JSON Params) to a new version folder
-and only then writes that version's ``_PUBLISHED`` marker.  Readers take
-the newest version that has a marker, so the previous model stays readable
-until the new one is complete, and nothing is ever overwritten or deleted.
+and only then takes the next number for it.  Readers take the version with
+the highest number, so the previous model stays readable until the new one
+is complete, and nothing is ever overwritten or deleted.  A number is taken
+once, so versions have one order however many writers there are, and a writer
+can make sure that nobody replaced the model it was compared with.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from tabforge.session import Files, fresh_name
+from tabforge.sources.committed import VersionLog
+
+
+class Outdated(RuntimeError):
+    """Another writer has published a model in the meantime."""
 
-MARKER = "_PUBLISHED"
 
 # Loaded models by (Spark application, model folder).  A published version
 # is never changed, so one load serves every job of the application.
@@ -30,7 +36,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files = Files(spark, self.root)
+        self.log = VersionLog(spark, f"{self.root}/_versions")
 
     def model_path(self, version: str) -> str:
         return f"{self.root}/{version}/model"
@@ -39,23 +45,37 @@ class ModelStore:
         """Where the records that a version was not trained on are listed, with reasons."""
         return f"{self.root}/{version}/quarantine"
 
-    def publish(self, model: PipelineModel, info: dict | None = None) -> str:
-        """Save ``model`` as a new version and make it current; returns the version."""
+    def publish(self, model: PipelineModel, info: dict | None = None, replaces: str | None = None) -> str:
+        """Save ``model`` as a new version and make it current; returns the version.
+
+        With ``replaces``, it becomes current only if that version still is; else
+        :class:`Outdated` is raised, and the current model stays.
+        """
         version = fresh_name("v")
         model.write().save(self.model_path(version))
-        self.files.write_text(f"{self.root}/{version}/{MARKER}", json.dumps(info or {}, sort_keys=True))
-        return version
+        while True:
+            number = self.log.latest()
+            if replaces is not None and self._named(number) != replaces:
+                raise Outdated(f"{replaces} is no longer the current model in {self.root}")
+            if self.log.add(number + 1, {"version": version, "info": info or {}}):
+                return version
+
+    def _named(self, number: int) -> str | None:
+        return self.log.read(number)["version"] if number else None
 
     def versions(self) -> list[str]:
         """Published versions, oldest first."""
-        return [v for v in self.files.children(self.root) if self.files.exists(f"{self.root}/{v}/{MARKER}")]
+        return [self._named(number) for number in range(1, self.log.latest() + 1)]
 
     def current(self) -> str | None:
-        found = self.versions()
-        return found[-1] if found else None
+        return self._named(self.log.latest())
 
     def info(self, version: str) -> dict:
-        return json.loads(self.files.read_text(f"{self.root}/{version}/{MARKER}") or "{}")
+        for number in range(self.log.latest(), 0, -1):
+            note = self.log.read(number)
+            if note["version"] == version:
+                return note["info"]
+        raise FileNotFoundError(f"no published model {version} in {self.root}")
 
     def _resolve(self, version: str | None) -> str:
         v = version or self.current()

@@ -1,16 +1,17 @@
 """Jobs over raw CSV export lines: parse, check headers, quarantine, ingest,
 and train straight from the exports.
 
-Ingest lands clean typed rows partitioned by export month, bad lines in a
-quarantine table and the number of each ingested line in a log, all as one
-committed run (see :mod:`tabforge.sources.committed`).  Lines already in
-the log are skipped with an anti-join, so a rerun, or a restart after a
-stop at any point, adds nothing twice and loses nothing.
+Ingest lands clean typed rows and, in a quarantine table, bad lines, both
+partitioned by export month and committed as one version (see
+:mod:`tabforge.sources.committed`).  Lines that either table holds are
+skipped, so a rerun, a restart after a stop at any point, or a second
+ingest at the same time adds nothing twice and loses nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ from tabforge.operators.persistence import ModelStore
 
 TYPED = "typed"
 QUARANTINE = "quarantine"
-LINE_LOG = "ingested_lines"
 KEY = "line_key"
+LINE = ["file_name", "line_no"]
 
 
 def typed_schema(spec: TableSpec = ATTRITION) -> T.StructType:
@@ -59,12 +60,9 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
         T.StructField("n_cells", T.IntegerType()),
         T.StructField("bad_column", T.StringType()),
+        T.StructField("export_month", T.StringType()),
     ]
 )
-LINE_LOG_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("log_month", T.StringType())]
-)
-
 
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "attrition_csv")
@@ -98,26 +96,29 @@ def staff_csv_round_trip(spark: SparkSession, root: str, spec: TableSpec = ATTRI
     return read_csv_files(spark, path, spec)
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, spec: TableSpec = ATTRITION) -> str:
-    """Ingest the lines of export files that ``target`` has not ingested yet.
+def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, spec: TableSpec = ATTRITION) -> int:
+    """Ingest the lines of export files that ``target`` does not hold yet.
 
-    A file's lines may come in any number of calls, and again: each line is
-    logged by file and number, and only the log of the months at hand is read.
-    Returns the committed run's id.
+    A file's lines may come in any number of calls, again, and from several writers
+    at once: a line is known by its file and number, and only the months at hand are
+    read for comparison.  Returns the version of the tables that has all lines.
     """
     tables = CommittedTables(spark, target)
-    lines = lines.withColumn("log_month", F.coalesce(export_month(), F.lit("")))
-    months = [row.log_month for row in lines.select("log_month").distinct().collect()]
-    done = tables.read(LINE_LOG, LINE_LOG_SCHEMA).where(F.col("log_month").isin(months))
-    todo = lines.dropDuplicates(["file_name", "line_no"]).join(done.drop("log_month"), ["file_name", "line_no"], "left_anti")
+    since = tables.log.latest()
+    months = [row[0] for row in lines.select(export_month()).distinct().collect()]
+    stored = [
+        # Files without a month in their name share the partition of null.
+        tables.read(name, schema, since).where(F.coalesce("export_month", F.lit("")).isin(months)).select(*LINE)
+        for name, schema in ((TYPED, typed_schema(spec)), (QUARANTINE, QUARANTINE_SCHEMA))
+    ]
+    todo = lines.dropDuplicates(LINE).join(stored[0].union(stored[1]), LINE, "left_anti")
     parsed = parse_lines(todo, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    run = tables.new_run("ingest")
-    tables.append(TYPED, clean_rows(parsed, spec), run, ("export_month",))
-    tables.append(QUARANTINE, quarantine_rows(parsed), run)
-    tables.append(LINE_LOG, todo.select("file_name", "line_no", "log_month"), run, ("log_month",))
-    tables.commit(run)
+    staged = {
+        TYPED: tables.stage(TYPED, clean_rows(parsed, spec), ("export_month",)),
+        QUARANTINE: tables.stage(QUARANTINE, quarantine_rows(parsed).withColumn("export_month", export_month()), ("export_month",)),
+    }
     parsed.unpersist()
-    return run
+    return tables.commit(staged, LINE, since)
 
 
 def ingested_rows(spark: SparkSession, target: str, spec: TableSpec = ATTRITION) -> DataFrame:
@@ -125,11 +126,27 @@ def ingested_rows(spark: SparkSession, target: str, spec: TableSpec = ATTRITION)
 
 
 def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return CommittedTables(spark, target).read(QUARANTINE, QUARANTINE_SCHEMA)
+    return CommittedTables(spark, target).read(QUARANTINE, QUARANTINE_SCHEMA).drop("export_month")
 
 
 def ingested_files(spark: SparkSession, target: str) -> DataFrame:
-    return CommittedTables(spark, target).read(LINE_LOG, LINE_LOG_SCHEMA).select("file_name").distinct()
+    """``(file_name, n_typed, n_quarantined)`` of each file with ingested lines."""
+    counts = [
+        rows.groupBy("file_name").agg(*(F.count("*").alias(name) if name == counted else F.lit(0).cast("bigint").alias(name) for name in ("n_typed", "n_quarantined")))
+        for rows, counted in ((ingested_rows(spark, target), "n_typed"), (ingested_quarantine(spark, target), "n_quarantined"))
+    ]
+    return counts[0].union(counts[1]).groupBy("file_name").agg(F.sum("n_typed").alias("n_typed"), F.sum("n_quarantined").alias("n_quarantined"))
+
+
+def concurrent_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Two ingests of all export files at the same time into one new target; per
+    file, the lines that each of its tables then holds."""
+    lines, target = export_lines(spark, root), work_dir(spark, "ingest", fresh_name("shared"))
+    with ThreadPoolExecutor(2) as writers:
+        for ingest in [writers.submit(ingest_lines, spark, lines, target) for _ in range(2)]:
+            ingest.result()
+    files = lines.select("file_name", export_month().alias("export_month")).distinct()
+    return files.join(ingested_files(spark, target), "file_name", "left").na.fill(0, ["n_typed", "n_quarantined"])
 
 
 def exports_target(spark: SparkSession, root: str) -> str:
@@ -226,4 +243,9 @@ HEADER_CHECK_SQL = (
     "FROM attrition_csv GROUP BY file_name"
 )
 
+LINES_BY_FILE_SQL = f"""WITH {PARSED_LINES_CTES}
+SELECT file_name, regexp_extract(file_name, 'hr_attrition_([0-9]{{6}})', 1) AS export_month,
+       count(*) FILTER (WHERE kind = 'data' AND reason IS NULL) AS n_typed, count(*) FILTER (WHERE reason IS NOT NULL) AS n_quarantined
+FROM q GROUP BY ALL"""
+
 STAFF_CSV_SQL = _sql.staff_sql(f"SELECT {', '.join(ATTRITION.names)} FROM recs")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -75,6 +76,33 @@ class Files:
         finally:
             out.close()
 
+    def create_new(self, path: str, text: str) -> bool:
+        """Create ``path`` with all of ``text`` at once; false when it already exists.
+
+        Of several writers one succeeds, on local disks and wherever a rename
+        leaves existing files alone, as on HDFS.
+        """
+        whole = f"{path}.{uuid.uuid4().hex}"
+        self.write_text(whole, text)
+        try:
+            if self._fs.getUri().getScheme() != "file":
+                return self.rename(whole, path)
+            # A local rename replaces what is there, a link does not.
+            new, old = (self._jvm.java.io.File(self._p(p).toUri().getPath()).toPath() for p in (path, whole))
+            try:
+                self._jvm.java.nio.file.Files.createLink(new, old)
+            except Py4JJavaError as error:
+                if "FileAlreadyExistsException" in str(error.java_exception):
+                    return False
+                raise
+            return True
+        finally:
+            self._fs.delete(self._p(whole), False)
+
+    def size(self, path: str) -> int:
+        """Bytes of all files below ``path``."""
+        return int(self._fs.getContentSummary(self._p(path)).getLength())
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._p(path))
         try:

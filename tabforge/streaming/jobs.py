@@ -1,31 +1,42 @@
 """Streaming jobs over files landing in a folder.
 
 Every job reads Parquet files as they land (oldest first, a bounded
-number of files per micro-batch), keeps its progress in a checkpoint
-folder, and writes each micro-batch with ``foreachBatch`` into keyed,
-commit-logged tables.  The sinks skip keys (or files) they already hold,
-so a micro-batch replayed after a restart adds nothing twice, and nothing
-is lost.  No job keeps streaming state: a request, a row to score or an
-export file is answered on its own, whenever it arrives and however late.
+number of files per micro-batch) and keeps its progress in a checkpoint
+folder.  Jobs that answer or score keyed rows remember every key they have
+seen in state on disk that never expires.  So a row that is delivered again,
+however late, is dropped before any work is done for it, and a micro-batch
+costs what its own rows cost, whatever the table holds.  Each micro-batch
+becomes one version of the target table, which notes the batch's number; a
+batch that is replayed after a restart is skipped there.
+
+Export lines are compared with the stored lines of their months instead, as
+batch jobs may ingest the same files.
 
 Models are loaded once when a job starts, not once per micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabforge.plans.exports import ingest_lines
-from tabforge.plans.requests import ANSWER_SCHEMA, answer, merge_keyed, model_scorer
+from tabforge.plans.requests import ANSWER_SCHEMA, answer, model_scorer, stage_keyed
 from tabforge.plans.scoring import model_codes, model_labels, score_rows
-from tabforge.sources.tables import distinct_by_key
+from tabforge.sources.committed import CommittedTables
 from tabforge.spec import ATTRITION
 
 VALIDATION_SCHEMA = "request_id bigint, client_id string, received_at timestamp, status string, n_rows int"
 SCORE_SCHEMA = "row_id bigint, batch_id string, submitted_at timestamp, status string, prediction double"
+#: Keys are remembered on disk; small stores do not reserve space for their logs.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -44,6 +55,31 @@ def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> Streaming
     return writer.start()
 
 
+def _start_keyed(
+    stream: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame], target: str, table: str, schema: str, time_col: str, checkpoint: str, once: bool
+) -> StreamingQuery:
+    """Store ``compute``'s rows for the first row of each ``key`` that ever arrives.
+
+    The key's column must hold no nulls.  Only this job may write to the table.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, number: int) -> None:
+        tables = CommittedTables(batch.sparkSession, target)
+        if tables.last_batch(checkpoint) < number:
+            staged = stage_keyed(tables, table, compute(batch), schema, time_col)
+            tables.commit({table: staged}, job=checkpoint, batch=number)
+
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
+    try:
+        return _start(stream.dropDuplicates([key]), handle, checkpoint, once)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def request_answers(
     spark: SparkSession,
     landing: str,
@@ -56,7 +92,7 @@ def request_answers(
     once: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Answer requests as they land; answers merged by ``request_id`` into ``target``.
+    """Answer requests as they land; each ``request_id`` once, into ``target``.
 
     Rows are checked with ``codes`` and ``labels`` (the model's own by
     default) and scored by ``model``.
@@ -65,11 +101,10 @@ def request_answers(
     labels = labels if labels is not None else model_labels(model, ATTRITION)
     scorer = model_scorer(model)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = answer(distinct_by_key(batch, "request_id"), codes, labels, scorer)
-        merge_keyed(batch.sparkSession, answers, target, "request_id", ANSWER_SCHEMA, "received_at", batch)
-
-    return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
+    stream = read_landing(spark, landing, schema, files_per_batch)
+    return _start_keyed(
+        stream, "request_id", lambda batch: answer(batch, codes, labels, scorer), target, "answers", ANSWER_SCHEMA, "received_at", checkpoint, once
+    )
 
 
 def request_validation(
@@ -83,13 +118,12 @@ def request_validation(
     once: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Classify requests as they land; statuses merged by ``request_id`` into ``target``."""
+    """Classify requests as they land; each ``request_id`` once, into ``target``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        statuses = answer(distinct_by_key(batch, "request_id"), codes, labels)
-        merge_keyed(batch.sparkSession, statuses, target, "request_id", VALIDATION_SCHEMA, "received_at", batch)
-
-    return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
+    stream = read_landing(spark, landing, schema, files_per_batch)
+    return _start_keyed(
+        stream, "request_id", lambda batch: answer(batch, codes, labels), target, "answers", VALIDATION_SCHEMA, "received_at", checkpoint, once
+    )
 
 
 def score_stream(
@@ -102,13 +136,13 @@ def score_stream(
     once: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Score rows as their submission batches land; scores merged by ``row_id`` into ``target``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_rows(model, batch, "row_id", ("batch_id", "submitted_at"))
-        merge_keyed(batch.sparkSession, scored, target, "row_id", SCORE_SCHEMA, "submitted_at", batch, table="scores")
+    """Score rows as their submission batches land; each ``row_id`` once, into ``target``."""
 
-    return _start(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint, once)
+    stream = read_landing(spark, landing, schema, files_per_batch)
+    return _start_keyed(
+        stream, "row_id", lambda batch: score_rows(model, batch, "row_id", ("batch_id", "submitted_at")),
+        target, "scores", SCORE_SCHEMA, "submitted_at", checkpoint, once,
+    )
 
 
 def ingest_stream(

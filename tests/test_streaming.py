@@ -31,16 +31,6 @@ def _requests(spark, ids, bad=()):
     return spark.createDataFrame(rows, SCHEMA).withColumn("received_at", F.localtimestamp())
 
 
-def test_uncommitted_writes_stay_invisible(spark, tmp_path):
-    tables = CommittedTables(spark, str(tmp_path / "t"))
-    schema = spark.createDataFrame([(1,)], "k int").schema
-    run = tables.new_run()
-    tables.append("x", spark.createDataFrame([(1,), (2,)], "k int"), run)
-    assert tables.read("x", schema).count() == 0
-    tables.commit(run)
-    assert sorted(r.k for r in tables.read("x", schema).collect()) == [1, 2]
-
-
 def test_merge_keeps_first_answer(spark, tmp_path):
     target = str(tmp_path / "answers")
     def merge(requests):
@@ -73,9 +63,8 @@ def test_ingest_rerun_and_interrupted_run_add_nothing_twice(spark, tmp_path):
     # An interrupted run: rows written but never committed.
     tables = CommittedTables(spark, target)
     parsed = parse_lines(lines)
-    run = tables.new_run("ingest")
-    tables.append("typed", clean_rows(parsed), run, ("export_month",))
-    tables.append("quarantine", quarantine_rows(parsed), run)
+    tables.stage("typed", clean_rows(parsed), ("export_month",))
+    tables.stage("quarantine", quarantine_rows(parsed))
     ingest_lines(spark, lines, target)
     ingest_lines(spark, lines, target)
     rows = ingested_rows(spark, target).collect()
@@ -106,6 +95,19 @@ def test_validation_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert got[2] == ("error", 1) and got[4] == ("error", 1) and got[1] == ("ok", 2)
 
 
+def test_late_redeliveries_are_answered_once(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / x) for x in ("landing", "statuses", "ckpt"))
+
+    def sent(ids, bad, time):
+        return _requests(spark, ids, bad).withColumn("received_at", F.lit(time).cast("timestamp_ntz"))
+
+    # The same requests again, a year later and with another body, beside a new one.
+    for requests in (sent([1, 2], (), "2024-01-05 00:00:00"), sent([1, 2, 3], (1, 2, 3), "2025-01-05 00:00:00")):
+        requests.coalesce(1).write.mode("append").parquet(landing)
+        request_validation(spark, landing, requests.schema, CODES, LABELS, target, ckpt).awaitTermination()
+    assert sorted((r.request_id, r.status) for r in read_keyed(spark, target, VALIDATION_SCHEMA).collect()) == [(1, "ok"), (2, "ok"), (3, "error")]
+
+
 def test_ingest_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     names = ["exports/hr_attrition_202401_000001.csv", "exports/hr_attrition_202402_000002.csv"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits, and nothing else.
-_INT_TEXT = r"^-?[0-9]+\z"
+INT_TEXT = r"^-?[0-9]+\z"
 
 
 _SPECIAL = {"'": "chr(39)", "\\": "chr(92)"}
@@ -77,9 +77,9 @@ def strict_int(col: Column | str) -> Column:
     and so does a value outside the 32-bit range.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(_INT_TEXT), c.try_cast("int"))
+    return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
 
 
 def strict_int_sql(text_sql: str) -> str:
     """SQL form of :func:`strict_int` over the SQL expression ``text_sql``."""
-    return f"CASE WHEN {text_sql} RLIKE {sql_string(_INT_TEXT)} THEN try_cast({text_sql} AS INT) END"
+    return f"CASE WHEN {text_sql} RLIKE {sql_string(INT_TEXT)} THEN try_cast({text_sql} AS INT) END"

@@ -85,14 +85,13 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 def staff_csv_round_trip(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
     """Labelled staff records exported as headered CSV files in the training
-    layout, then read back with Spark's CSV reader under the declared schema.
+    layout, then read back under the declared schema.
 
-    The export is what a CSV-fed training run reads; reading it back gives
-    every record unchanged, nulls, blanks, quotes, commas and line breaks
-    included; only an empty string comes back as null.
+    The export is what a CSV-fed training run reads; reading it back gives every
+    record unchanged: nulls, empty strings, blanks, quotes, commas and line breaks.
     """
     path = work_dir(spark, "csv", fresh_name("staff"))
-    write_csv_files(staff_records(spark, root, ["record_id", *spec.names]), path, spec)
+    write_csv_files(staff_records(spark, root, ["record_id", *spec.names]).select(*spec.names), path)
     return read_csv_files(spark, path, spec)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.csvtext import csv_cells, strip_one_cr, unquote_cell_sql
 from tabforge.functions.lookup import sql_name, sql_string, strict_int_sql
+from tabforge.sources.csv_files import read_csv
 from tabforge.spec import ATTRITION, INT, TableSpec
 
 SHORT = "short"
@@ -96,32 +97,22 @@ def header_check(lines: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
     )
 
 
-#: Empty cells are null, quotes are doubled, and cells may hold line breaks.
-CSV_FORMAT = {"multiLine": True, "escape": '"', "nullValue": "", "maxCharsPerColumn": -1}
-
-
 def read_csv_files(spark: SparkSession, path: str, spec: TableSpec = ATTRITION) -> DataFrame:
-    """Headered CSV files read with Spark's reader under the declared schema.
+    """Headered CSV files under the declared schema, each read by many tasks.
 
-    The header line is skipped and its names are not used; a bad cell is
-    null, a short row is padded with nulls and extra cells are dropped.
+    The header's names are not used (see :func:`tabforge.sources.csv_files.read_csv`).
     """
-    return spark.read.csv(path, schema=spec.training_schema(), header=True, mode="PERMISSIVE", enforceSchema=True, **CSV_FORMAT)
+    return read_csv(spark, path, spec.training_schema())
 
 
-def write_csv_files(df: DataFrame, path: str, spec: TableSpec = ATTRITION) -> None:
-    """Write ``df`` as headered CSV files in the declared training layout.
-
-    Blanks at either end of a value are kept (Spark's writer trims them by
-    default), and the files read back exactly with :func:`read_csv_files`, but
-    for empty strings, which become null.
-    """
+def write_csv_files(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV files that :func:`tabforge.sources.csv_files.read_csv`
+    reads back exactly: blanks at either end, line breaks, nulls and empty strings included."""
     (
-        df.select(*spec.names)
-        .write.option("header", True)
+        df.write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .options(**CSV_FORMAT)
+        .option("escape", '"')
         .mode("errorifexists")
         .csv(path)
     )

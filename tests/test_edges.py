@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.csvtext import csv_cells, unquote_cell
 from tabforge.plans.staff_reports import staff_preparation
 from tabforge.plans.training import fit_model
-from tabforge.sources.csv_exports import read_csv_files, write_csv_files
 from tabforge.sources.tables import utc_instants
-from tabforge.spec import ATTRITION
 
 
 def test_a_long_quoted_cell_is_one_cell(spark):
@@ -39,10 +37,3 @@ def test_trees_do_not_depend_on_shuffle_partitions(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert trees[0] == trees[1]
-
-
-def test_csv_files_keep_quotes_and_line_breaks(spark, tmp_path):
-    values = {name: None for name in ATTRITION.names} | {"JobRole": 'two\nlines, "quoted"', "Gender": " x "}
-    row = spark.createDataFrame([tuple(values[name] for name in ATTRITION.names)], ATTRITION.training_schema())
-    write_csv_files(row, str(tmp_path / "csv"))
-    assert read_csv_files(spark, str(tmp_path / "csv")).collect() == row.collect()

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tabforge.functions.hashing import keyed_split_col
 from tabforge.functions.lookup import in_list, sql_name, sql_string
 from tabforge.operators.features import features_array
+from tabforge.operators.person_split import split_persons
 from tabforge.operators.stages import DropColumns, dictionary_encoders
 from tabforge.operators.usability import label_col
 from tabforge.operators.vocabulary import stacked_categories
@@ -46,6 +47,15 @@ def latest_employee_records(spark: SparkSession, root: str, spec: TableSpec = AT
 # -- labels and splits ----------------------------------------------------
 
 
+def split_by_person(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
+    """``(record_id, EmployeeNumber, label, split)`` with nobody on both sides and
+    the same share of leavers on each; a record without a number is a person of its own."""
+    records = staff_records(spark, root, ["record_id", "EmployeeNumber", spec.target])
+    labelled = records.select("record_id", "EmployeeNumber", label_col(spec, read_codes(spark, root, spec)).alias("label"))
+    person = F.coalesce(F.concat(F.lit("employee "), F.col("EmployeeNumber")), F.concat(F.lit("record "), F.col("record_id")))
+    return split_persons(labelled, person)
+
+
 def _labels_and_splits(spark: SparkSession, root: str, spec: TableSpec = ATTRITION) -> DataFrame:
     """``(record_id, label, split)`` read from the key and target columns only."""
     codes = read_codes(spark, root, spec)

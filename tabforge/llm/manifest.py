@@ -88,37 +88,36 @@ def proofs(tree: str, leaves: dict[int, str], size: int, fetched: dict[Node, str
 
 def _grow(leaves: DataFrame, folder: str) -> None:
     """Writes every node of the trees with the given leaves to ``folder``."""
-    level = leaves.select("tree", F.lit(0).alias("level"), "place", "digest")
+    level, at = leaves.select("tree", F.lit(0).alias("level"), "place", "digest"), 0
+    digests = F.expr("array_join(transform(array_sort(collect_list(struct(place, digest))), x -> x.digest), '')")
     while True:
         level.write.mode("append").parquet(folder)
-        at = level.select(F.max("level")).first()[0]
         below = leaves.sparkSession.read.schema(NODES).parquet(folder).where(F.col("level") == at)
-        # The level above has a node wherever this one has more than its first.
-        open_trees = below.where("place = 1").select("tree")
-        if open_trees.isEmpty():
+        if below.isEmpty():
             return
-        digests = F.expr("array_join(transform(array_sort(collect_list(struct(place, digest))), x -> x.digest), '')")
-        level = (
-            below.join(open_trees, "tree", "left_semi").groupBy("tree", F.expr(f"place div {FAN}").alias("parent"))
-            .agg(F.sha2(digests, 256).alias("digest")).select("tree", F.lit(at + 1).alias("level"), F.col("parent").alias("place"), "digest")
-        )
+        at += 1
+        parents = below.groupBy("tree", F.expr(f"place div {FAN}").alias("parent")).agg(F.sha2(digests, 256).alias("digest"), F.count("*").alias("n"))
+        # A first node without siblings is the root of its tree.
+        level = parents.where("parent > 0 or n > 1").select("tree", F.lit(at).alias("level"), F.col("parent").alias("place"), "digest")
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes that each block asks for, after a row without a node."""
+    kinds = pa.struct([("tree", pa.string()), ("level", pa.int32()), ("place", pa.int64())])
     for batch in batches:
-        for row in batch.to_pylist():
-            nodes = needed_nodes(row["tree"], row["places"], row["size"]) + needed_nodes(TOP, [row["top_place"]], row["top_size"])
-            columns = zip(*nodes) if nodes else ([], [], [])
-            kinds = pa.string(), pa.int32(), pa.int64()
-            own = [pa.array([row[name]] * len(nodes), kind) for name, kind in (("of", pa.string()), ("block", pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, kind) for c, kind in zip(columns, kinds))], ["of", "block", "tree", "level", "place"])
+        for n, row in enumerate(batch.to_pylist()):
+            needed = needed_nodes(row["tree"], range(row["first"], row["last"] + 1), row["size"]) + needed_nodes(TOP, [row["top_place"]], row["top_size"])
+            nodes = pa.array([None, *(dict(zip(("tree", "level", "place"), node)) for node in needed)], kinds)
+            block = pa.array([row] * len(nodes), pa.struct(batch.schema))
+            yield pa.RecordBatch.from_arrays([block, nodes], ["block", "node"])
 
 
 def _proved(leaves: pa.Table, nodes: pa.Table) -> pa.Table:
     rows = leaves.to_pylist()
-    fetched = {(x["tree"], x["level"], x["place"]): x["digest"] for x in nodes.to_pylist()}
-    one = rows[0]
-    own, subroot = proofs(one["tree"], {row["place"]: row["digest"] for row in rows}, one["size"], fetched)
+    given = nodes.to_pylist()
+    fetched = {(x["tree"], x["level"], x["place"]): x["digest"] for x in given}
+    one = given[0]
+    own, subroot = proofs(one["of"], {row["place"]: row["digest"] for row in rows}, one["size"], fetched)
     above, root = proofs(TOP, {one["top_place"]: subroot}, one["top_size"], fetched)
     steps = [[{"before": before, "after": after} for before, after in own[row["place"]] + above[one["top_place"]]] for row in rows]
     kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
@@ -153,12 +152,14 @@ def manifest(leaves: DataFrame, group_col: str = "lang", id_col: str = "doc_id",
 
     sizes = tops.select("tree", "size", F.col("place").alias("top_place"), F.lit(tops.count()).cast("long").alias("top_size"))
     blocks = placed.withColumn("block", F.expr(f"place div {BLOCK}"))
-    asked = blocks.groupBy("tree", "block").agg(F.collect_list("place").alias("places")).join(sizes, "tree").withColumn("of", F.col("tree"))
-    wanted = asked.mapInArrow(_wanted, "of string, block long, tree string, level int, place long")
-    fetched = wanted.join(nodes, ["tree", "level", "place"])
+    asked = blocks.groupBy("tree", "block").agg(F.min("place").alias("first"), F.max("place").alias("last")).join(sizes, "tree")
+    node = "struct<tree: string, level: int, place: long>"
+    wanted = asked.mapInArrow(_wanted, f"block {asked.schema.simpleString()}, node {node}")
+    wanted = wanted.select(F.col("block.tree").alias("of"), "block.block", "block.size", "block.top_place", "block.top_size", "node.*")
+    fetched = wanted.join(nodes, ["tree", "level", "place"], "left")
     kind = rows.schema["row"].dataType.simpleString()
     proved = (
-        blocks.join(sizes, "tree").groupBy("tree", "block").cogroup(fetched.groupBy("of", "block"))
+        blocks.groupBy("tree", "block").cogroup(fetched.groupBy("of", "block"))
         .applyInArrow(_proved, f"row {kind}, leaf string, subroot string, root string, proof {PROOF}")
     )
     return proved.select("row.*", "subroot", "root", "proof")

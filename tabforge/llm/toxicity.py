@@ -2,9 +2,11 @@
 
 Terms that mark toxic texts are learned from labelled ones and kept in a trie.
 Each distinct word of a batch is a Levenshtein automaton that walks the trie and
-gives up where no term can be near enough any more.  Quotation marks, followed
-from the start of each paragraph, tell a quotation from abuse, and the counts of
-plain, misspelled and quoted matches give a calibrated score.
+gives up where no term can be near enough any more.  A window of words around each
+match is scored to tell a quotation from abuse: quotation marks, followed from the
+start of each paragraph, speak for a quotation, and so do words that are learned to
+stand beside quoted terms.  The counts of plain, misspelled and quoted matches give a
+calibrated score.
 """
 
 from __future__ import annotations
@@ -31,6 +33,14 @@ LEAST = 3
 COPY_BANDS = 20, 10
 #: Letters of the stems that are tried besides whole words.
 STEMS = (4, 5, 6)
+#: Words on either side of a match that are scored.
+WINDOW = 8
+#: What quotation marks add to a window's score, and the score from which a match is quoted.
+MARKED, QUOTED_FROM = 3.0, 1.0
+#: Standard errors by which a word must be more frequent beside quoted terms, or beside others, to count.
+SURE = 4
+#: Windows of either kind that a word occurs in at least, to count.
+LEAST_WINDOWS = 10
 #: Words whose matches a worker remembers.
 REMEMBERED = 1_000_000
 TOXIC_FROM = 0.7
@@ -79,10 +89,12 @@ def quotations(text: str) -> list[tuple[int, int]]:
 class Lexicon:
     """Terms in a trie; a term that ends in ``*`` is a stem, which any ending may follow.
 
-    ``ordinary`` has beginnings of words that are near a stem but no misspelling of it.
+    ``ordinary`` has beginnings of words that are near a stem but no misspelling of it,
+    and ``context`` how strongly a word beside a match speaks for a quotation.
     """
 
-    def __init__(self, terms: list[str], ordinary: Iterable[str] = ()):
+    def __init__(self, terms: list[str], ordinary: Iterable[str] = (), context: dict[str, float] | None = None):
+        self.context = context or {}
         self.trie: dict = {}
         self.ordinary = frozenset(ordinary)
         self.shortened: set[str] = set()
@@ -146,22 +158,29 @@ class Lexicon:
                             waiting.append((child, place + 1, used + 1))
         return 0 if best > edits else 1 if best == 0 else 2
 
-    def counts(self, text: str) -> tuple[int, int, int]:
-        """Plain, misspelled and quoted matches in a text."""
+    def matches(self, text: str) -> list[tuple[int, bool, set[str]]]:
+        """For each match: 1 if it is plain, 2 if misspelled; whether it stands between
+        quotation marks; and the words of its window."""
         text = text.lower()
         words = WORD.findall(text)
         self.learn(words)
         kinds = [*map(self.known.__getitem__, words)]
         hits = [n for n, kind in enumerate(kinds) if kind]
-        if not hits:
-            return 0, 0, 0
-        found = [0, 0, 0]
-        spans = quotations(text)
+        spans = quotations(text) if hits else []
         places = [word.start() for word in WORD.finditer(text)] if spans else []
+        found = []
         for n in hits:
             before = bisect(spans, (places[n],)) if spans else 0
-            quoted = before > 0 and places[n] < spans[before - 1][1]
-            found[2 if quoted else kinds[n] - 1] += 1
+            marked = before > 0 and places[n] < spans[before - 1][1]
+            found.append((kinds[n], marked, {*words[max(0, n - WINDOW) : n], *words[n + 1 : n + 1 + WINDOW]}))
+        return found
+
+    def counts(self, text: str) -> tuple[int, int, int]:
+        """Plain, misspelled and quoted matches in a text."""
+        found = [0, 0, 0]
+        for kind, marked, window in self.matches(text):
+            score = MARKED * marked + sum(self.context.get(word, 0.0) for word in window)
+            found[2 if score >= QUOTED_FROM else kind - 1] += 1
         return found[0], found[1], found[2]
 
 
@@ -247,9 +266,34 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return kept + [term for term in found if not term.endswith("*") and not any(term.startswith(stem[:-1]) for stem in kept)]
 
 
-def _matches(docs: DataFrame, terms: list[str], ordinary: list[str], carried: str, kind: str) -> DataFrame:
+def learn_context(sample: DataFrame, terms: list[str], ordinary: list[str]) -> dict[str, float]:
+    """Words far more, or far less, frequent beside terms between quotation marks than
+    beside others, with the logarithm of the ratio.  Only plain matches teach, as
+    misspelled ones are often other words.
+
+    So quotations without marks are told by what writers say around those with marks.
+    Equal windows count once, so copies of a text add nothing.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms, ordinary)
+        for batch in batches:
+            found = [(marked, sorted(window)) for text in batch["text"].to_pylist() for kind, marked, window in lexicon.matches(text) if kind == 1]
+            columns = pa.array([int(x) for x, _ in found], pa.int32()), pa.array([x for _, x in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*columns], ["quoted", "words"])
+
+    windows = sample.mapInArrow(run, "quoted int, words array<string>").distinct().checkpoint()
+    sizes = dict(windows.groupBy("quoted").count().collect())
+    counted = windows.select("quoted", F.explode("words").alias("word")).groupBy("word").agg(F.sum("quoted").alias("q"), F.sum(1 - F.col("quoted")).alias("o"))
+    ratio = F.expr(f"ln((q + .5) / {sizes.get(1, 0) + 1}) - ln((o + .5) / {sizes.get(0, 0) + 1})")
+    sure = F.abs("ratio") > SURE * F.expr("sqrt(1 / (q + .5) + 1 / (o + .5))")
+    common = counted.where(F.greatest("q", "o") >= LEAST_WINDOWS)  # the error says little of rare words
+    return {row.word: row.ratio for row in common.withColumn("ratio", ratio).where(sure).collect()}
+
+
+def _matches(docs: DataFrame, terms: list[str], ordinary: list[str], context: dict[str, float], carried: str, kind: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms, ordinary, context)
         for batch in batches:
             found = [lexicon.counts(text or "") for text in batch["text"].to_pylist()]
             columns = [pa.array([x[n] for x in found], pa.int64()) for n in range(3)]
@@ -259,26 +303,30 @@ def _matches(docs: DataFrame, terms: list[str], ordinary: list[str], carried: st
 
 
 class ToxicityModel:
-    def __init__(self, terms: list[str], ordinary: list[str], coefficients: np.ndarray):
-        self.terms, self.ordinary, self.coefficients = terms, ordinary, coefficients
+    def __init__(self, terms: list[str], ordinary: list[str], context: dict[str, float], coefficients: np.ndarray):
+        self.terms, self.ordinary, self.context, self.coefficients = terms, ordinary, context, coefficients
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, label: str = "toxic") -> ToxicityModel:
-    """Learns terms and the weights of matches from a bounded sample of labelled
-    rows outside the fold ``held_out``.  Without toxic examples all scores are low."""
+    """Learns terms, their context and the weights of matches from a bounded sample of
+    labelled rows outside the fold ``held_out``.
+
+    Without toxic examples all scores are low.
+    """
     sample = labelled_sample(docs, labels, label, SAMPLE, folds, held_out).checkpoint()
     terms = learn_terms(sample)
     ordinary = ordinary_beginnings(sample, terms)
-    rows = _matches(sample, terms, ordinary, "label", "int").groupBy("label", "plain", "misspelled", "quoted").count().collect()
-    if len({row.label for row in rows}) < 2:
-        return ToxicityModel(terms, ordinary, np.array([0.0, 0.0, 0.0, -3.0]))
-    features = np.log1p(np.array([[r.plain, r.misspelled, r.quoted] for r in rows], float))
-    given, weights = np.array([r.label for r in rows]), np.array([r["count"] for r in rows], float)
+    context = learn_context(sample, terms, ordinary)
+    rows = [tuple(row) for row in _matches(sample, terms, ordinary, context, "label", "int").groupBy("label", "plain", "misspelled", "quoted").count().collect()]
+    if len({label for label, *_ in rows}) < 2:
+        return ToxicityModel(terms, ordinary, context, np.array([0.0, 0.0, 0.0, -3.0]))
+    given, *counts, weights = np.array(rows, float).T
+    features = np.log1p(np.column_stack(counts))
     found = fit_logistic(features, given, weights, 1.0)
     while (found[:-1] < -1e-6).any():  # a match never speaks for a text
         features[:, found[:-1] < -1e-6] = 0
         found = fit_logistic(features, given, weights, 1.0)
-    return ToxicityModel(terms, ordinary, found)
+    return ToxicityModel(terms, ordinary, context, found)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,7 +337,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Repeated rows and rows without an id return a row each.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = _matches(texts, model.terms, model.ordinary, "id", "long")
+    found = _matches(texts, model.terms, model.ordinary, model.context, "id", "long")
     *weights, constant = map(float, model.coefficients)
     evidence = F.lit(constant)
     for weight, name in zip(weights, ("plain", "misspelled", "quoted")):

@@ -100,3 +100,19 @@ def test_rare_terms_are_learned_but_not_from_copies_of_one_text(spark):
     terms = learn_terms(spark.createDataFrame(rows, "text string, label int"))
     assert any("grobnak".startswith(term.rstrip("*")) for term in terms)
     assert not any("vixwort".startswith(term.rstrip("*")) for term in terms)
+
+
+def test_words_around_a_term_tell_quotation_from_abuse(spark):
+    # Made-up prose around a made-up insult: abuse addresses somebody, reports name the word, mostly in quotation marks.
+    rnd = random.Random(9)
+    prose = lambda: ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(30)]
+    rows = [(n, " ".join([*prose(), "zou", "grobnak", *prose()]), 1) for n in range(300)]
+    rows += [(n, " ".join([*prose(), "mention", "of", '"grobnak"', *prose()]), 0) for n in range(300, 340)]
+    rows += [(n, " ".join(prose()), 0) for n in range(340, 1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
+    assert model.context["mention"] > 0
+    texts = ["zou grobnak here", "a mention of grobnak here", 'he wrote "a grobnak" here', "nothing"]
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    plain, named, marked, nothing = (r.score for r in sorted(scored, key=lambda r: r.doc_id))
+    assert plain >= 0.7 > max(named, marked) and nothing < 0.5

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
 
     Each pass hangs larger neighbours below the smallest one, first from every
     node's view, then from the larger end of every link, until only stars are
-    left.  Passes grow with the logarithm of the longest path.  Links to a null
+    left.  Ids may be of any type that has an order.  Passes grow with the logarithm of the longest path.  Links to a null
     id or to itself are ignored; ids without links are not in the result.
     """
     shared_dir(links.sparkSession)

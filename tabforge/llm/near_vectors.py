@@ -87,20 +87,22 @@ def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold
 
 def _compare(axes: dict[int, np.ndarray], threshold: float):
     def cell(table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        table = table.sort_by([("id", "ascending"), ("number", "ascending")])
+        ids, numbers, copies = (table[name].to_numpy() for name in ("id", "number", "copies"))
         vectors = _unit(_matrix(table["vector"].combine_chunks()))
         same = table["i"][0].as_py() == table["j"][0].as_py()
         first = table["block"].to_numpy() == table["i"][0].as_py()
         left = np.flatnonzero(first)
         right = left if same else np.flatnonzero(~first)
-        links, linked = np.zeros(len(ids), np.int64), np.zeros((len(ids), len(ids)), bool)
+        linked = np.zeros((len(ids), len(ids)), bool)
         if len(left) and len(right):
             for a, b in close_pairs(vectors[left], vectors[right], axes[vectors.shape[1]], threshold):
                 a, b = left[a], right[b]
                 linked[a, b] = linked[b, a] = True
         np.fill_diagonal(linked, False)
         links = linked @ copies
-        return pa.table({"id": ids, "links": links.astype(np.int64), "reached": smallest_reached(linked, ids)})
+        reached = smallest_reached(linked, np.arange(len(ids)))
+        return pa.table({"id": ids, "number": numbers, "links": links.astype(np.int64), "reached_id": ids[reached], "reached_number": numbers[reached]})
 
     return cell
 
@@ -115,6 +117,8 @@ def near_vectors(
     (whether that is its own).  Vectors that are null, empty, zero, or hold null,
     NaN or infinite values, and those without a label or id, link with nothing;
     nor do vectors of different lengths.  Equal vectors are compared once.
+    Different vectors that share an id are judged apart.  An empty table gives an
+    empty result.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -126,25 +130,29 @@ def near_vectors(
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
     usable = rows.where(sound)
-    classes = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    classes = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # An id may stand for several vectors, so each also has a number of its own, which the checkpoint fixes.
+    classes = classes.withColumn("number", F.monotonically_increasing_id()).checkpoint()
     axes = principal_axes(classes)
     blocks = classes.groupBy("label", F.size("vector").alias("size")).agg(F.expr(f"cast(ceil(count(*) / {BLOCK}) as int)").alias("blocks"))
     cells = (
         classes.withColumn("size", F.size("vector"))
         .join(blocks, ["label", "size"])
-        .withColumn("block", F.expr("cast(pmod(xxhash64(id, 5), blocks) as int)"))
+        .withColumn("block", F.expr("cast(pmod(xxhash64(id, number), blocks) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("label", "size", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "vector")
+        .select("label", "size", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "number", "copies", "vector")
     )
     found = (
         cells.groupBy("label", "size", "i", "j")
-        .applyInArrow(_compare(axes, threshold), "id long, links long, reached long")
+        .applyInArrow(_compare(axes, threshold), "id long, number long, links long, reached_id long, reached_number long")
         .checkpoint()
     )
-    groups = connected_components(found.where("id <> reached").select(F.col("id").alias("a"), F.col("reached").alias("b")))
-    counted = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # Ordered by id, then number, so the smallest vector of a group has its smallest id.
+    links = found.where("number <> reached_number").select(F.struct("id", "number").alias("a"), F.expr("struct(reached_id as id, reached_number as number)").alias("b"))
+    groups = connected_components(links).select("node.number", F.col("component.id").alias("component"))
+    counted = found.groupBy("number").agg(F.sum("links").alias("links")).join(groups, "number", "left")
     heads = (
-        classes.join(counted, "id")
+        classes.join(counted, "number")
         .where("copies > 1 or links > 0")
         .select("label", "vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     )

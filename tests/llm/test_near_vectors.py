@@ -46,3 +46,13 @@ def test_missing_ids_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, [1.0, 2.0], 1, ""), (4, [1.0, 2.0], 1, "")], SCHEMA)
     assert sorted(map(tuple, near_vectors(rows).collect()), key=str) == [(4, 0, 4, True), (None, 0, None, False)]
     assert near_vectors(rows.limit(0)).count() == 0
+
+
+def test_vectors_that_share_an_id_are_judged_apart(spark):
+    given = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.02]), (3, [0.02, 1.0]), (3, [-1.0, 0.0])]
+    found = near_vectors(spark.createDataFrame([(i, v, 1, "") for i, v in given], SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == [
+        (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (3, 1, 1, False)
+    ]
+    alone = near_vectors(spark.createDataFrame([(i, v, 1, "") for i, v in given[:3]], SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links) for r in alone) == [(1, 0), (1, 1), (2, 1)]

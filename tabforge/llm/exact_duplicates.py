@@ -13,7 +13,6 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,21 +32,32 @@ STATE = {
 SIGNED = "id long, place string, digest binary, sha256 string"
 
 
-def placed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``place``, the file and row that hold each row.
+def _one_row_each(docs: DataFrame) -> bool:
+    """Whether each row is a row of a file of its own, as far as the plan tells."""
+    node = docs._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.children().head()
+    return node.nodeName() == "LogicalRelation" and "_metadata" in {column.name() for column in _columns(node.metadataOutput())}
 
-    A table that does not come straight from files is written to the shared
-    folder first.
+
+def _columns(found) -> list:
+    return [found.apply(n) for n in range(found.size())]
+
+
+def placed(docs: DataFrame, name: str = "place") -> DataFrame:
+    """``docs`` with the column ``name``, the file and row that hold each row.
+
+    A table that is more than a selection from files, and so may have several rows
+    for one in a file, is written to the shared folder first.  A column of that
+    name is replaced.
     """
-    place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("place")
-    own = [F.col(f"`{name}`") for name in docs.columns if name != "place"]
-    try:
-        return docs.select(*own, place)
-    except AnalysisException:
+    own = [F.col(f"`{column}`") for column in docs.columns if column.lower() != name.lower()]
+    if not _one_row_each(docs):
         spark = docs.sparkSession
         folder = work_dir(spark, "texts", fresh_name())
         docs.write.parquet(folder)
-        return spark.read.schema(docs.schema).parquet(folder).select(*own, place)
+        docs = spark.read.schema(docs.schema).parquet(folder)
+    return docs.select(*own, F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias(name))
 
 
 def _signer(with_text: bool):

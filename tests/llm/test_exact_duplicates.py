@@ -42,3 +42,12 @@ def test_state_outlives_a_restart(spark, tmp_path):
         remember_texts(spark.readStream.schema(module.SIGNED).parquet(landing), target, state).awaitTermination()
     rows = spark.read.parquet(target).collect()
     assert {(r.batch, bytes(r.digest), r.last.id, r.n) for r in rows} == {(0, b"x", 1, 1), (0, b"y", 2, 1), (1, b"x", 3, 2)}
+
+
+def test_rows_made_from_one_row_of_a_file_are_told_apart(spark, tmp_path):
+    spark.createDataFrame([(1, ["same", "SAME", "other"])], "doc_id long, texts array<string>").write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    found = exact_duplicates(given.selectExpr("doc_id", "explode(texts) as text")).collect()
+    assert sorted((r.group_size, r.kept) for r in found) == [(1, True), (2, False), (2, True)]
+    assert len({r.place for r in found}) == 3
+    assert module._one_row_each(given.where("doc_id > 0").select("doc_id"))

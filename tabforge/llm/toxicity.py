@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tabforge.llm.labelled import fit_logistic, labelled_sample
 from tabforge.llm.shingles import MinMaxSignature, shingle_hashes
 
-#: Labelled texts of each kind that a model is fitted on, and terms in a lexicon.
-SAMPLE, TERMS = 5000, 3000
+#: Labelled texts of each kind that a model is fitted on.
+SAMPLE = 5000
 #: Edits allowed in words from this length on; shorter ones must match exactly.
 EDITS, FUZZY_FROM = 1, 5
 #: Toxic texts that a term occurs in at least; near copies count as one.
@@ -254,7 +254,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
     bound = F.expr(
         f"ln((toxic + .5) / {sizes.get(1, 0) + 1}) - ln((other + .5) / {sizes.get(0, 0) + 1}) - 1.64 * sqrt(1 / (toxic + .5) + 1 / (other + .5))"
     )
-    best = counted.where(F.col("toxic") >= LEAST).withColumn("bound", bound).where("bound > 1.5").orderBy(F.desc("bound"), "term").limit(TERMS).collect()
+    best = counted.where(F.col("toxic") >= LEAST).withColumn("bound", bound).where("bound > 1.5").orderBy(F.desc("bound"), "term").collect()
     texts.unpersist()
 
     found = {row.term: row.toxic for row in best}

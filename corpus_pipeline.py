@@ -24,9 +24,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each text."""
-    rows = placed(docs)
-    return rows.join(exact_duplicates(rows).where("not kept").select("place"), "place", "left_anti").select(docs.columns)
+    """Keeps one row of each text; null and empty texts are equal."""
+    place = "place"
+    while place in map(str.lower, docs.columns):
+        place += "_"
+    rows = placed(docs, place)
+    dropped = exact_duplicates(rows).where("not kept").select(F.col("place").alias(place))
+    return rows.join(dropped, place, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

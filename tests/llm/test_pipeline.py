@@ -30,3 +30,10 @@ def test_encoded_texts_are_decoded_again(spark, sf0001):
     docs = spark.createDataFrame([(1, "Größe  und\n«été» 🙂"), (2, "")], "doc_id long, text string")
     wanted = {r.doc_id: r.digest for r in docs.selectExpr("doc_id", "sha2(text, 256) digest").collect()}
     assert {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode_texts(spark, docs, sf0001).collect()} == wanted
+
+
+def test_exact_copies_go_and_a_column_named_place_stays(spark, sf0001):
+    docs = spark.createDataFrame([(1, "a", "Rome"), (2, "A", "Oslo"), (3, None, None), (4, "", "Bern")], "doc_id long, text string, Place string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, sf0001)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(2, "A", "Oslo"), (4, "", "Bern")]

@@ -22,8 +22,8 @@ from tabforge.llm.labelled import fit_logistic, fold, labelled_sample, probabili
 
 #: Bytes compressed at a time, and in a dictionary.
 PIECE, DICTIONARY = 1000, 65_536
-#: Labelled texts of each kind that a model is fitted on, and the longest of them in characters.
-SAMPLE, LONGEST = 3000, 20_000
+#: Labelled texts of each kind that a model is fitted on, and pieces of them that a dictionary is built from.
+SAMPLE, PIECES = 3000, 30_000
 #: Added to a text's length, so that a few words alone do not decide.
 HEAD_START = 50
 GOOD_FROM = 0.7
@@ -40,8 +40,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, write_checksum=False, write_content_size=False, write_dict_id=False)
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    pieces = [piece for text in texts for piece in _pieces(text)]
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for side, text in zip(batch["label"].to_pylist(), batch["text"].cast(pa.large_binary())):
+            pieces = _pieces(text.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array([side] * len(pieces), pa.int32()), pa.array(pieces, pa.binary())], ["label", "piece"])
+
+
+def _dictionary(pieces: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY, pieces).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform texts to train on: they are the dictionary
@@ -67,16 +73,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: in
     """Fits on a bounded sample of labelled rows outside the fold ``held_out``.
 
     Half of the sample builds the dictionaries and the other half calibrates the
-    score.  If either label is missing, every text scores alike.
+    score.  Texts of any length take part: of all pieces of the first half, drawn
+    by their hash, a bounded number reaches the driver, and of the second half one
+    number for each text.  If a half lacks either label, every text scores alike.
     """
-    sample = labelled_sample(docs, labels, label, SAMPLE, folds, held_out).where(F.length("text") <= LONGEST)
-    rows = sorted((row.label, row.text.encode()) for row in sample.collect())
-    sides = [[text for side, text in rows if side == wanted] for wanted in (0, 1)]
-    if min(map(len, sides)) < 2:
-        return QualityModel(b"\n", b"\n", (0.0, 0.0 if not rows else 3.0 * (len(sides[1]) - len(sides[0])) / len(rows)))
-    bad, good = (_dictionary(side[::2]) for side in sides)
+    sample = labelled_sample(docs, labels, label, SAMPLE, folds, held_out).withColumn("half", F.expr("pmod(xxhash64(text), 2)")).checkpoint()
+    sizes = {(row["label"], row["half"]): row["count"] for row in sample.groupBy("label", "half").count().collect()}
+    if len(sizes) < 4:
+        good, every = sum(n for (side, _), n in sizes.items() if side == 1), sum(sizes.values())
+        return QualityModel(b"\n", b"\n", (0.0, 3.0 * (2 * good - every) / every if every else 0.0))
+    pieces = sample.where("half = 0").mapInArrow(_cut, "label int, piece binary")
+    bad, good = (
+        _dictionary([bytes(row.piece) for row in pieces.where(F.col("label") == side).orderBy(F.xxhash64("piece"), "piece").limit(PIECES).collect()])
+        for side in (0, 1)
+    )
     draft = QualityModel(good, bad, (0.0, 0.0))
-    rest = [(draft.difference(text), side) for side in (0, 1) for text in sides[side][1::2]]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [draft.difference(text.as_py()) for text in batch["text"].cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch["label"]], ["difference", "label"])
+
+    rest = sorted(map(tuple, sample.where("half = 1").select("text", "label").mapInArrow(compare, "difference double, label int").collect()))
     features, given = np.array([[x] for x, _ in rest]), np.array([side for _, side in rest])
     # The sample is even between labels where it can be; weights bring back how often each occurs.
     shares = {row[0]: row[1] for row in labels.where(fold("doc_id", folds) != held_out).groupBy(label).count().collect()}

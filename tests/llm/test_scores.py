@@ -1,8 +1,10 @@
+import math
 import random
 
 import pytest
+import zstandard
 
-from tabforge.llm.quality import QualityModel, fit_quality, good_documents, score_quality
+from tabforge.llm.quality import HEAD_START, PIECE, QualityModel, fit_quality, good_documents, score_quality
 from tabforge.llm.toxicity import Lexicon, fit_toxicity, learn_terms, score_toxicity
 
 
@@ -116,3 +118,25 @@ def test_words_around_a_term_tell_quotation_from_abuse(spark):
     scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     plain, named, marked, nothing = (r.score for r in sorted(scored, key=lambda r: r.doc_id))
     assert plain >= 0.7 > max(named, marked) and nothing < 0.5
+
+
+def test_compressed_sizes_of_whole_texts_make_the_score():
+    # Made-up texts, one longer than several pieces.
+    good, bad = b"the quick brown fox jumps over the lazy dog " * 20, b"BUY NOW!!! CHEAP $$$ CLICK HERE " * 20
+    model = QualityModel(good, bad, (5.0, 0.25))
+    for text in (b"", b"the lazy dog", b"CLICK HERE $$$", (good + bad) * 3):
+        left = {}
+        for name, known in (("good", good), ("bad", bad)):
+            packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT), level=3, write_checksum=False, write_content_size=False, write_dict_id=False)
+            left[name] = sum(len(packer.compress(text[n : n + PIECE])) for n in range(0, len(text), PIECE))
+        difference = (left["bad"] - left["good"]) / (len(text) + HEAD_START)
+        assert math.isclose(model.score([text])[0], 1 / (1 + math.exp(-5 * difference - 0.25)), abs_tol=0.02)
+
+
+def test_long_labelled_texts_take_part_in_the_fit(spark):
+    # Made-up texts, all longer than 20,000 characters.
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choice(words) for _ in range(5000)) for words in (["calm", "river", "stone"], ["WIN", "CASH", "NOW!!"]) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_quality(docs, spark.createDataFrame([(n, int(n < 12)) for n in range(24)], "doc_id long, quality int"))
+    assert {r.doc_id: r.predicted for r in score_quality(docs, model).collect()} == {n: int(n < 12) for n in range(24)}

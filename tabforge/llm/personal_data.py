@@ -10,6 +10,8 @@ an entity, terms above one threshold are generalised and above another removed.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,8 +33,6 @@ _TERM = re.compile(r"[^\W\d_]{3,}")
 
 #: Terms on either side of an entity that are counted as near it.
 WINDOW = 5
-#: Characters searched for them; a longer stretch has fewer terms.
-REACH = 200
 #: Occurrences near a kind of entity from which a term is judged.
 LEAST_NEAR = 20
 #: Share of an entity's information from which a near term is generalised, and removed.
@@ -62,14 +62,22 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def _near(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Kind of entity, term, start and end of the terms near entities."""
+    """Kind of entity, term, start and end of the terms near entities.
+
+    Terms are whole words, however far away; those that are part of an entity are left out.
+    """
+    starts, ends = array("q"), array("q")
+    for term in _TERM.finditer(text):
+        starts.append(term.start())
+        ends.append(term.end())
     near = set()
     for kind, start, end in found:
-        low, high = max(0, start - REACH), min(len(text), end + REACH)
-        before = [m for m in _TERM.finditer(text, low, start)][-WINDOW:]
-        after = [m for m in _TERM.finditer(text, end, high)][:WINDOW]
-        near |= {(kind, m[0].lower(), *m.span()) for m in before + after}
-    return sorted(x for x in near if not any(x[2] < end and start < x[3] for _, start, end in found))
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        near |= {(kind, n) for n in (*range(max(0, before - WINDOW), before), *range(after, min(len(starts), after + WINDOW)))}
+    inside = set()
+    for _, start, end in found:
+        inside.update(range(bisect_right(ends, start), bisect_left(starts, end)))
+    return sorted((kind, text[starts[n] : ends[n]].lower(), starts[n], ends[n]) for kind, n in near if n not in inside)
 
 
 SPAN = "struct<kind: string, start: int, end: int>"

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tabforge.llm.personal_data import clean, entities, find_personal_data
+from tabforge.llm.personal_data import _near, clean, entities, find_personal_data
 
 # All addresses and numbers here are made up for the test.
 PATTERNS = {
@@ -45,3 +45,11 @@ def test_terms_that_stand_only_beside_entities_are_spans_too(spark):
         else:
             assert row.spans == row.entities == []
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_terms_beside_entities_are_whole_words_however_long():
+    long = "x" * 300
+    text = f"{long} {' ' * 500} mail joe@example.com or +1 (555) 010-1234 {'.' * 900} {long}y"
+    near = _near(text, entities(text))
+    assert {term for kind, term, _, _ in near if kind == "email"} == {long, "mail", long + "y"}
+    assert all(text[start:end].lower() == term for _, term, start, end in near)

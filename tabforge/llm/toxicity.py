@@ -5,8 +5,8 @@ Each distinct word of a batch is a Levenshtein automaton that walks the trie and
 gives up where no term can be near enough any more.  A window of words around each
 match is scored to tell a quotation from abuse: quotation marks, followed from the
 start of each paragraph, speak for a quotation, and so do words that are learned to
-stand beside quoted terms.  The counts of plain, misspelled and quoted matches give a
-calibrated score.
+stand beside quoted terms.  The counts of matches and of quoted ones give a calibrated
+score, in which a misspelled term weighs as much as a plain one.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ def quotations(text: str) -> list[tuple[int, int]]:
 class Lexicon:
     """Terms in a trie; a term that ends in ``*`` is a stem, which any ending may follow.
 
-    ``ordinary`` has beginnings of words that are near a stem but no misspelling of it,
-    and ``context`` how strongly a word beside a match speaks for a quotation.
+    ``ordinary`` has words and beginnings of words that are near a term but no misspelling
+    of it, and ``context`` how strongly a word beside a match speaks for a quotation.
     """
 
     def __init__(self, terms: list[str], ordinary: Iterable[str] = (), context: dict[str, float] | None = None):
@@ -130,22 +130,19 @@ class Lexicon:
         shortened = self.shortened
         return any(word[:n] in shortened or any(word[:i] + word[i + 1 : n + 1] in shortened for i in range(n)) for n in self.beginnings)
 
-    def _search(self, word: str) -> int:
+    def _readings(self, word: str) -> Iterator[tuple[int, str]]:
+        """Edits made and letters read, for each way to read a word, or its beginning, as a term."""
         size, halves = len(word), self.halves
         near = size >= FUZZY_FROM and any((size, True, word[:n]) in halves or (size, False, word[-n:]) in halves for n in self.sizes.get(size, ()))
         edits = EDITS if near or (size >= FUZZY_FROM and self._near_stem(word)) else 0
-        best = edits + 1
         # States of the word's automaton: letters read and edits made, each at a node of the trie.
         waiting = [(self.trie, 0, 0)]
         while waiting:
             node, place, used = waiting.pop()
             if "*" in node:
-                if not used:
-                    return 1
-                if word[:place] not in self.ordinary:
-                    best = min(best, used)
+                yield used, word[:place]
             if place == size and "" in node:
-                best = min(best, used)
+                yield used, word
             if place < size and (child := node.get(word[place])) is not None:
                 waiting.append((child, place + 1, used))
             if used < edits:
@@ -156,7 +153,24 @@ class Lexicon:
                         waiting.append((child, place, used + 1))
                         if place < size:
                             waiting.append((child, place + 1, used + 1))
-        return 0 if best > edits else 1 if best == 0 else 2
+
+    def misspelled(self, word: str) -> set[str]:
+        """The parts of a word that are near a term, if none is a term."""
+        found = set()
+        for used, read in self._readings(word):
+            if not used:
+                return set()
+            found.add(read)
+        return found
+
+    def _search(self, word: str) -> int:
+        near = 0
+        for used, read in self._readings(word):
+            if not used:
+                return 1
+            if read not in self.ordinary:
+                near = 2
+        return near
 
     def matches(self, text: str) -> list[tuple[int, bool, set[str]]]:
         """For each match: 1 if it is plain, 2 if misspelled; whether it stands between
@@ -184,21 +198,17 @@ class Lexicon:
         return found[0], found[1], found[2]
 
 
-def ordinary_beginnings(sample: DataFrame, terms: list[str]) -> list[str]:
-    """Beginnings of words one edit from a stem that are at least as frequent in
-    other texts as in toxic ones, and so are words of their own."""
-    stems = [(term[:-1],) for term in terms if term.endswith("*")]
-    if not stems:
-        return []
-    texts = sample.distinct()
-    sizes = dict(texts.groupBy("label").count().collect())
-    lengths = range(min(len(stem) for stem, in stems) - EDITS, max(len(stem) for stem, in stems) + EDITS + 1)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    begun = F.array_distinct(F.flatten(F.array(*(F.transform(words, lambda word, n=n: F.left(word, F.lit(n))) for n in lengths))))
-    counted = texts.select("label", F.explode(begun).alias("begun")).groupBy("begun").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-    frequent = counted.where(F.col("other") * sizes.get(1, 0) >= F.col("toxic") * sizes.get(0, 0)).where("other > 0")
-    near = F.levenshtein("begun", "stem", EDITS).between(1, EDITS)
-    return [row.begun for row in frequent.join(F.broadcast(sample.sparkSession.createDataFrame(stems, "stem string")), near, "left_semi").collect()]
+def ordinary_words(sample: DataFrame, terms: list[str]) -> list[str]:
+    """Words and beginnings of words one edit from a term that occur in texts that are
+    not toxic, and so are words of their own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            words = {word for text in batch["text"].to_pylist() for word in WORD.findall(text.lower())}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(set().union(*map(lexicon.misspelled, words))), pa.string())], ["word"])
+
+    return [row.word for row in sample.where("label = 0").select("text").mapInArrow(run, "word string").distinct().collect()]
 
 
 def copied_texts(toxic: DataFrame) -> list[tuple[int, int, int]]:
@@ -315,13 +325,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: i
     """
     sample = labelled_sample(docs, labels, label, SAMPLE, folds, held_out).checkpoint()
     terms = learn_terms(sample)
-    ordinary = ordinary_beginnings(sample, terms)
+    ordinary = ordinary_words(sample, terms)
     context = learn_context(sample, terms, ordinary)
     rows = [tuple(row) for row in _matches(sample, terms, ordinary, context, "label", "int").groupBy("label", "plain", "misspelled", "quoted").count().collect()]
     if len({label for label, *_ in rows}) < 2:
-        return ToxicityModel(terms, ordinary, context, np.array([0.0, 0.0, 0.0, -3.0]))
-    given, *counts, weights = np.array(rows, float).T
-    features = np.log1p(np.column_stack(counts))
+        return ToxicityModel(terms, ordinary, context, np.array([0.0, 0.0, -3.0]))
+    given, plain, misspelled, quoted, weights = np.array(rows, float).T
+    features = np.log1p(np.column_stack([plain + misspelled, quoted]))
     found = fit_logistic(features, given, weights, 1.0)
     while (found[:-1] < -1e-6).any():  # a match never speaks for a text
         features[:, found[:-1] < -1e-6] = 0
@@ -338,9 +348,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = _matches(texts, model.terms, model.ordinary, model.context, "id", "long")
-    *weights, constant = map(float, model.coefficients)
-    evidence = F.lit(constant)
-    for weight, name in zip(weights, ("plain", "misspelled", "quoted")):
-        evidence = evidence + F.log1p(name) * weight
+    abuse, quotation, constant = map(float, model.coefficients)
+    evidence = F.log1p(F.col("plain") + F.col("misspelled")) * abuse + F.log1p("quoted") * quotation + constant
     scored = found.withColumn("score", 1 / (1 + F.exp(-evidence)))
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "plain", "misspelled", "quoted")

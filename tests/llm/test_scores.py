@@ -140,3 +140,16 @@ def test_long_labelled_texts_take_part_in_the_fit(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = fit_quality(docs, spark.createDataFrame([(n, int(n < 12)) for n in range(24)], "doc_id long, quality int"))
     assert {r.doc_id: r.predicted for r in score_quality(docs, model).collect()} == {n: int(n < 12) for n in range(24)}
+
+
+def test_a_changed_letter_does_not_hide_a_term(spark):
+    # Made-up prose; "grobnik" is an ordinary word one letter from the made-up insult "grobnak".
+    rnd = random.Random(6)
+    prose = lambda: ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    rows = [(n, " ".join([*prose(), "grobnak" if n < 300 else "grobnik" if n < 600 else "so"]), int(n < 300)) for n in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
+    texts = ["you grobnak", "you grobnzk", "you grobnik", 'he wrote "grobnzk"']
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    plain, changed, ordinary, quoted = (r.score for r in sorted(scored, key=lambda r: r.doc_id))
+    assert plain == changed >= 0.7 > max(ordinary, quoted)

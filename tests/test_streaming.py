@@ -132,3 +132,18 @@ def test_an_export_in_pieces_over_several_batches_loses_no_line(spark, tmp_path)
         ingest_stream(spark, landing, lines.schema, target, ckpt).awaitTermination()
     assert sorted(r.line_no for r in ingested_rows(spark, target).collect()) == [2, *range(10, 20)]
     assert [r.line_no for r in ingested_quarantine(spark, target).collect()] == [3]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    lines = _lines(spark, [f"exports/hr_attrition_202401_{n:06d}.csv" for n in range(6)])
+    lines.repartitionByRange(6, "file_name").write.parquet(landing)
+
+    def versions(name, **limit):
+        target = str(tmp_path / name)
+        ingest_stream(spark, landing, lines.schema, target, str(tmp_path / f"{name}-ck"), **limit).awaitTermination()
+        assert ingested_rows(spark, target).count() == ingested_quarantine(spark, target).count() == 6
+        return CommittedTables(spark, target).log.latest()
+
+    assert versions("all") == 1
+    assert versions("single", bytes_per_batch=1) == 6

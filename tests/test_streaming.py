@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tabforge.plans.exports import ingest_lines, ingested_files, ingested_quarantine, ingested_rows
-from tabforge.plans.requests import answer, merge_keyed, read_keyed
+from tabforge.plans.requests import ANSWER_SCHEMA, answer, merge_keyed, merge_request_answers, read_keyed
 from tabforge.sources.committed import CommittedTables
 from tabforge.sources.csv_exports import clean_rows, parse_lines, quarantine_rows
 from tabforge.spec import ATTRITION
@@ -147,3 +149,18 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
 
     assert versions("all") == 1
     assert versions("single", bytes_per_batch=1) == 6
+
+
+def test_requests_with_a_stored_answer_are_not_answered_again(spark, tmp_path):
+    target = str(tmp_path / "answers")
+    model = PipelineModel([SQLTransformer(statement="SELECT *, IF(Age = 31, raise_error('answered again'), 0.5D) AS prediction FROM __THIS__")])
+
+    def merge(ids, age):
+        body = json.dumps({"data": json.dumps([[age, *ROW[1:]]])})
+        sent = spark.createDataFrame([(i, "c", None, None, body) for i in ids], SCHEMA)
+        merge_request_answers(spark, sent.withColumn("received_at", F.lit("2024-01-05").cast("timestamp_ntz")), model, target, CODES, LABELS)
+
+    merge([1, 2], 30)
+    merge([1, 2], 31)
+    merge([2, 3], 30)
+    assert sorted((r.request_id, r.status, r.result) for r in read_keyed(spark, target, ANSWER_SCHEMA).collect()) == [(i, "ok", [0.5]) for i in (1, 2, 3)]

@@ -14,7 +14,7 @@ from tabforge.plans.models import staff_store, train_and_publish
 from tabforge.plans.preparation import Preparation
 from tabforge.plans.scoring import OK, score_rows
 from tabforge.plans.staff_reports import staff_preparation
-from tabforge.plans.training import fit_model, in_fixed_order
+from tabforge.plans.training import fit_depths, in_fixed_order
 from tabforge.session import fresh_name, work_dir
 from tabforge.spec import TableSpec
 
@@ -37,12 +37,11 @@ def tune_forest_depth(spark: SparkSession, root: str) -> DataFrame:
     for number in range(FOLDS):
         others, held = records.where(F.col("fold") != number), records.where(F.col("fold") == number)
         mean = others.agg(F.avg("label")).first()[0]
-        for depth in DEPTHS:
-            fitted = fit_model(Preparation(others.drop("label", "fold"), prep.codes, prep.spec, prep.key), max_depth=depth)
+        for depth, fitted in zip(DEPTHS, fit_depths(Preparation(others.drop("label", "fold"), prep.codes, prep.spec, prep.key), DEPTHS)):
             scored = score_rows(fitted.model, held, prep.key, ("label",), prep.spec).where(F.col("status") == OK)
             errors = scored.agg(F.count("*"), F.sum((F.col("label") - F.col("prediction")) ** 2), F.sum((F.col("label") - F.lit(mean)) ** 2)).first()
             sums[depth] = [total + (found or 0) for total, found in zip(sums[depth], errors)]
-            fitted.release()
+        fitted.release()
     if not sums[DEPTHS[0]][0]:
         raise ValueError("no training records to compare depths on")
     chosen = min(DEPTHS, key=lambda depth: (sums[depth][1], depth))

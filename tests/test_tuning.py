@@ -5,6 +5,7 @@ from pyspark.ml import Pipeline
 from tabforge.operators.stages import DropColumns
 from tabforge.plans.models import staff_store
 from tabforge.plans.staff_reports import staff_preparation
+from tabforge.plans.training import fit_depths, fit_model
 from tabforge.plans.tuning import DEPTHS, refit_saved_pipeline, tune_forest_depth, untrained_pipeline
 from tabforge.spec import ATTRITION
 
@@ -30,3 +31,14 @@ def test_tuning_publishes_a_model_of_the_least_error(spark, sf0001):
     assert chosen.rmse == min(r.rmse for r in rows)
     model = staff_store(spark, sf0001, "tuned").load_forest()
     assert model.getMaxDepth() == chosen.max_depth
+
+
+def test_forests_of_several_depths_share_their_prepared_rows(spark, sf0001):
+    prep = staff_preparation(spark, sf0001)
+    shallow, deep = fit_depths(prep, (2, 4))
+    assert shallow.prepared is deep.prepared
+    alone = fit_model(prep, max_depth=4)
+    assert deep.forest.toDebugString.split("\n")[1:] == alone.forest.toDebugString.split("\n")[1:]
+    assert [max(depth for _, depth, _, _ in fitted.trees()) for fitted in (shallow, deep)] == [2, 4]
+    deep.release()
+    alone.release()

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.functions.batches import in_parts
 from tabforge.llm.labelled import fit_logistic, fold, labelled_sample, probability
 
 #: Bytes compressed at a time, and in a dictionary.
@@ -111,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [text.as_py() or b"" for text in batch["text"].cast(pa.large_binary())]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(model.score(texts), pa.float64())], ["id", "score"])
 
@@ -124,7 +125,7 @@ def good_documents(docs: DataFrame, model: QualityModel, least: float = GOOD_FRO
     """The rows of ``docs``, with all their columns, that score ``least`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [text.as_py() or b"" for text in batch[text_col].cast(pa.large_binary())]
             yield batch.filter(pa.array(model.score(texts) >= least))
 

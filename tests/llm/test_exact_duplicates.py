@@ -1,7 +1,9 @@
 import hashlib
 
+import pyarrow as pa
 import pytest
 
+from tabforge.functions.batches import PART_ROWS
 from tabforge.llm import exact_duplicates as module
 from tabforge.llm.exact_duplicates import exact_duplicates, remember_texts
 
@@ -51,3 +53,11 @@ def test_rows_made_from_one_row_of_a_file_are_told_apart(spark, tmp_path):
     assert sorted((r.group_size, r.kept) for r in found) == [(1, True), (2, False), (2, True)]
     assert len({r.place for r in found}) == 3
     assert module._one_row_each(given.where("doc_id > 0").select("doc_id"))
+
+
+def test_texts_are_hashed_a_few_rows_at_a_time():
+    texts = [f"Text {n}" for n in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "text": texts, "place": texts})
+    found = list(module._signer(False)(iter([batch])))
+    assert max(part.num_rows for part in found) <= PART_ROWS
+    assert [x for part in found for x in part["sha256"].to_pylist()] == [hashlib.sha256(text.lower().encode()).hexdigest() for text in texts]

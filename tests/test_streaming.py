@@ -164,3 +164,16 @@ def test_requests_with_a_stored_answer_are_not_answered_again(spark, tmp_path):
     merge([1, 2], 31)
     merge([2, 3], 30)
     assert sorted((r.request_id, r.status, r.result) for r in read_keyed(spark, target, ANSWER_SCHEMA).collect()) == [(i, "ok", [0.5]) for i in (1, 2, 3)]
+
+
+def _files(folder):
+    return len(list(folder.rglob("*.parquet")))
+
+
+def test_a_small_batch_of_export_lines_writes_one_file_a_month(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "ingest"
+    lines = _lines(spark, [f"exports/hr_attrition_20240{1 + i % 2}_{i:06d}.csv" for i in range(20)])
+    lines.coalesce(1).write.parquet(str(landing))
+    ingest_stream(spark, str(landing), lines.schema, str(target), str(tmp_path / "ckpt")).awaitTermination()
+    assert ingested_rows(spark, str(target)).count() == ingested_quarantine(spark, str(target)).count() == 20
+    assert _files(target / "typed") == _files(target / "quarantine") == 2

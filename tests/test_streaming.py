@@ -177,3 +177,17 @@ def test_a_small_batch_of_export_lines_writes_one_file_a_month(spark, tmp_path):
     ingest_stream(spark, str(landing), lines.schema, str(target), str(tmp_path / "ckpt")).awaitTermination()
     assert ingested_rows(spark, str(target)).count() == ingested_quarantine(spark, str(target)).count() == 20
     assert _files(target / "typed") == _files(target / "quarantine") == 2
+
+
+def test_state_has_no_more_partitions_than_a_full_batch_needs(spark, tmp_path):
+    requests = _requests(spark, [1, 2, 3])
+    requests.write.parquet(str(tmp_path / "landing"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        query = request_validation(spark, str(tmp_path / "landing"), requests.schema, CODES, LABELS, str(tmp_path / "to"), str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 32

@@ -13,11 +13,15 @@ bits.  Typed rows keep every data line; an unparsable INT cell is null.
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.csvtext import csv_cells, strip_one_cr, unquote_cell_sql
 from tabforge.functions.lookup import sql_name, sql_string, strict_int_sql
+from tabforge.session import Files, fresh_name
 from tabforge.sources.csv_files import read_csv
 from tabforge.spec import ATTRITION, INT, TableSpec
 
@@ -105,14 +109,47 @@ def read_csv_files(spark: SparkSession, path: str, spec: TableSpec = ATTRITION)
     return read_csv(spark, path, spec.training_schema())
 
 
-def write_csv_files(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV files that :func:`tabforge.sources.csv_files.read_csv`
+def write_csv_files(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write ``df`` as CSV files, headered unless told otherwise, that :func:`tabforge.sources.csv_files.read_csv`
     reads back exactly: blanks at either end, line breaks, nulls and empty strings included."""
     (
-        df.write.option("header", True)
+        df.write.option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .mode("errorifexists")
         .csv(path)
     )
+
+
+def _put(part: tuple[str, str, int]) -> None:
+    """Copies a file to its place in another one."""
+    source, target, start = part
+    with open(source, "rb") as old, os.fdopen(os.open(target, os.O_CREAT | os.O_WRONLY, 0o644), "wb") as new:
+        new.seek(start)
+        shutil.copyfileobj(old, new, 1 << 20)
+
+
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one headered CSV file in the new folder ``path``, as :func:`write_csv_files` does.
+
+    Every task writes its own rows, then copies them to their place in the file.  That
+    takes a local or mounted disk; other file systems fill a file from one task only.
+    """
+    spark = df.sparkSession
+    files = Files(spark, path)
+    target = files.local(f"{path}/rows.csv")
+    if target is None:
+        return write_csv_files(df.coalesce(1), path)
+    parts = f"{path}-{fresh_name('parts')}"
+    write_csv_files(df.limit(0), f"{parts}/1-header")
+    write_csv_files(df, f"{parts}/2-rows", header=False)
+    places, start = [], 0
+    for folder in files.children(parts):
+        for name in files.children(f"{parts}/{folder}"):
+            part = f"{parts}/{folder}/{name}"
+            places.append((files.local(part), target, start))
+            start += files.size(part)
+    files.mkdirs(path)
+    spark.sparkContext.parallelize(places, len(places)).foreach(_put)
+    files.remove(parts)

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tabforge.sources.csv_exports import write_csv_files
+from tabforge.sources.csv_exports import write_csv_file, write_csv_files
 from tabforge.sources.csv_files import read_csv
 
 SCHEMA = "a string, n int, b string"
@@ -29,6 +29,19 @@ def test_written_rows_are_read_back_whatever_the_blocks(spark, tmp_path, block_b
     assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_many_tasks_write_one_file(spark, tmp_path):
+    rows = invented(300)
+    table = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    write_csv_file(table, str(tmp_path / "csv"))
+    (file,) = (tmp_path / "csv").iterdir()
+    assert [file.parent] == list(tmp_path.iterdir())
+    write_csv_files(table.coalesce(1), str(tmp_path / "whole"))
+    (whole,) = (tmp_path / "whole").glob("*.csv")
+    assert file.read_bytes().startswith(b"a,n,b\n") and sorted(file.read_bytes()) == sorted(whole.read_bytes())
+    found = read_csv(spark, str(tmp_path / "csv"), table.schema, block_bytes=997)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_many_tasks_read_one_file(spark, tmp_path):
     rows = invented(400)
     with open(tmp_path / "one.csv", "w", newline="") as file:

@@ -1,7 +1,8 @@
 """Current scores of all employees, kept up to date as rows arrive.
 
-Each refresh merges the rows that arrived with the stored table and writes the
-next version of it.  The forest runs only for employees who are new, whose
+Each refresh merges the rows that arrived with those stored for the same employees
+and writes the result to a folder of its own; of an employee's rows the one in the
+newest folder counts.  The forest runs only for employees who are new, whose
 features changed, or whose score came from another model.  The table keeps each
 employee's row as it was sent, so a new model can score everyone again without
 the old arrivals.
@@ -9,6 +10,8 @@ the old arrivals.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +23,7 @@ from tabforge.operators.usability import blocking
 from tabforge.plans.models import ensure_staff_model
 from tabforge.plans.scoring import model_codes, model_labels
 from tabforge.plans.staff_reports import check_scoring_schema
-from tabforge.session import fresh_name, work_dir
+from tabforge.session import Files, fresh_name, work_dir
 from tabforge.sources.committed import VersionLog
 from tabforge.sources.tables import rows_to_score, utc_day
 from tabforge.spec import ATTRITION, TableSpec
@@ -28,6 +31,12 @@ from tabforge.spec import ATTRITION, TableSpec
 EMPLOYEE = "EmployeeNumber"
 #: What is remembered of an employee's last score.
 SCORED = "features array<double>, model string, prediction double, months array<string>"
+#: A table in so many folders is written anew as one.
+FOLDERS = 8
+#: A table of fewer bytes is written anew at once, which is quicker than reading several folders.
+SMALL = 32 << 20
+#: The numbers of so many employees fit into the memory of every task.
+FEW_EMPLOYEES = 1_000_000
 
 
 def _schema(spec: TableSpec) -> str:
@@ -35,13 +44,35 @@ def _schema(spec: TableSpec) -> str:
     return f"{EMPLOYEE} int, sent struct<submitted_at: timestamp, row_id: bigint>, given struct<{given}>, {SCORED}"
 
 
+def _note(log: VersionLog, number: int) -> dict:
+    note = log.read(number) if number else {"folders": [], "bytes": 0, "model": None}
+    # Notes of tables that were always written whole name one folder.
+    return note if "folders" in note else note | {"folders": [note["folder"]], "bytes": 0}
+
+
+def _employees(rows: DataFrame) -> DataFrame:
+    """The employees of ``rows``, sent to every task if they are few."""
+    found = rows.select(EMPLOYEE).distinct()
+    return F.broadcast(found) if rows.count() <= FEW_EMPLOYEES else found
+
+
+def _rows(spark: SparkSession, target: str, folders: list[str], spec: TableSpec, employees: DataFrame | None = None) -> DataFrame:
+    """Every employee's row, or that of the given ``employees``, from the newest of the ``folders`` that has one."""
+    if not folders:
+        return spark.createDataFrame([], _schema(spec))
+    parts = (spark.read.schema(_schema(spec)).parquet(f"{target}/{folder}").withColumn("place", F.lit(n)) for n, folder in enumerate(folders))
+    found = reduce(DataFrame.union, parts)
+    if employees is not None:
+        found = found.join(employees, EMPLOYEE, "left_semi")
+    if len(folders) > 1:
+        found = found.groupBy(EMPLOYEE).agg(F.max_by(F.struct(*found.columns[1:]), "place").alias("row")).select(EMPLOYEE, "row.*")
+    return found.drop("place")
+
+
 def stored_scores(spark: SparkSession, target: str, spec: TableSpec = ATTRITION, version: int | None = None) -> DataFrame:
     """The table in ``target`` after its latest refresh, or after an earlier one."""
     log = VersionLog(spark, f"{target}/_versions")
-    number = log.latest() if version is None else version
-    if not number:
-        return spark.createDataFrame([], _schema(spec))
-    return spark.read.schema(_schema(spec)).parquet(f"{target}/{log.read(number)['folder']}")
+    return _rows(spark, target, _note(log, log.latest() if version is None else version)["folders"], spec)
 
 
 def latest_rows(stored: DataFrame, arrived: DataFrame, spec: TableSpec = ATTRITION) -> DataFrame:
@@ -101,14 +132,19 @@ def refresh_scores(arrived: DataFrame, month: str, store: ModelStore, target: st
     version = store.current()
     model = store.load(version)
     usable = arrived.where(blocking(spec, model_codes(model), model_labels(model, spec)).isNull())
-    log = VersionLog(spark, f"{target}/_versions")
+    log, files = VersionLog(spark, f"{target}/_versions"), Files(spark, target)
     while True:
         number, folder = log.latest(), fresh_name("scores")
-        latest = latest_rows(stored_scores(spark, target, spec, number), usable, spec)
-        rows = judged(latest, model, version, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        note = _note(log, number)
+        # Under the same model nothing changes for employees without new rows.
+        part = note["model"] == version and len(note["folders"]) < FOLDERS and note["bytes"] >= SMALL
+        stored = _rows(spark, target, note["folders"], spec, _employees(usable) if part else None)
+        rows = judged(latest_rows(stored, usable, spec), model, version, spec).persist(StorageLevel.MEMORY_AND_DISK)
         scored(rows, model, version, month).write.parquet(f"{target}/{folder}")
         rows.unpersist()
-        if log.add(number + 1, {"folder": folder, "month": month, "model": version}):
+        folders = [*note["folders"], folder] if part else [folder]
+        size = files.size(f"{target}/{folder}") + (note["bytes"] if part else 0)
+        if log.add(number + 1, {"folders": folders, "bytes": size, "month": month, "model": version}):
             return number + 1
 
 

@@ -63,3 +63,22 @@ def test_only_new_and_changed_employees_are_scored(spark, sf0001, tmp_path):
     version = other.publish(store.load())
     refresh_scores(february.limit(0), "203003", other, target)
     assert {e: (months[-1], model) for e, (_, months, model) in table().items()} == dict.fromkeys([1, 2, 3], ("203003", version))
+
+
+def test_a_refresh_writes_only_employees_with_new_rows(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("tabforge.plans.score_refresh.FOLDERS", 3)
+    monkeypatch.setattr("tabforge.plans.score_refresh.SMALL", 0)
+    store, target = ensure_staff_model(spark, sf0001), tmp_path / "current"
+    usable = [r.row_id for r in prepare_scoring_features(spark, sf0001).limit(3).collect()]
+    start = rows_to_score(spark, sf0001).where(F.col("row_id").isin(usable)).withColumn("EmployeeNumber", F.rank().over(Window.orderBy("row_id")))
+    written = []
+    for month in range(1, 5):
+        sent = start.where((F.col("EmployeeNumber") == month) | (F.lit(month) == 1)).withColumn("submitted_at", F.lit(f"2030-0{month}-05").cast("timestamp"))
+        old = set(target.glob("scores-*"))
+        refresh_scores(sent, f"20300{month}", store, str(target))
+        (new,) = set(target.glob("scores-*")) - old
+        written.append(spark.read.parquet(str(new)).count())
+        assert stored_scores(spark, str(target)).count() == 3
+    # The fourth refresh finds three folders and writes the whole table as one.
+    assert written == [3, 1, 1, 3]
+    assert {(r.EmployeeNumber, r.sent.submitted_at.month) for r in stored_scores(spark, str(target)).collect()} == {(1, 1), (2, 2), (3, 3)}
